@@ -30,12 +30,11 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_CSV_FILE
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with headers. A wrong header or an unreadable value fails the job."""
     return spark.read.options(**CSV_DIALECT).csv(
         path,
         schema=schema,
-        lineSep=line_end,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",

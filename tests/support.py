@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -38,6 +40,16 @@ def frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def scored(spark: SparkSession, pairs: Sequence[tuple[float, int | None]]) -> DataFrame:
+    """Scored leads from (score, label) pairs, with lead ids that sort in the order given."""
+    return frame(
+        spark,
+        lead_id=pa.array([f"L{number:06d}" for number in range(len(pairs))], pa.string()),
+        score=pa.array([score for score, _ in pairs], pa.float64()),
+        converted=pa.array([label for _, label in pairs], pa.int32()),
+    )
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write all input tables into a folder; those not given are empty."""
     for name in INPUT_SCHEMAS:
@@ -63,6 +75,12 @@ def by_lead(rows: DataFrame) -> dict:
     return keyed
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of one of the plain SQL statements."""
     with duckdb.connect() as connection:
