@@ -10,14 +10,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from leadrank.domain import DateRange
 from leadrank.jobs import calling, daily, features, modelling
-from leadrank.model import ModelSettings, PropensityModel
+from leadrank.model import ModelSettings, PropensityModel, TooFewExamples
 from leadrank.operators.vocabulary import MAIN_CODES
 from leadrank.plans.catalog import named_queries
 from leadrank.session import build_session
+from leadrank.sources.dated_table import NotPublished
 from leadrank.sources.inputs import INPUT_FORMATS, Inputs
 from leadrank.sources.outputs import CALL_LIST, Outputs
 
@@ -32,7 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leadrank").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    try:
+        options.run(build_session(), options)
+    except (FileExistsError, FileNotFoundError, NotPublished, TooFewExamples) as error:
+        raise SystemExit(f"leadrank {options.command}: {error}") from error
 
 
 def _daily(spark: SparkSession, options: Namespace) -> None:
@@ -81,7 +85,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     """Write a published call list as CSV files for the CRM, and print their folder."""
     outputs = _outputs(spark, options)
     path = outputs.fresh_path("crm_export", options.date)
-    calling.export_call_list(_published_list(outputs, options.date), path)
+    calling.export_call_list(outputs.dated(CALL_LIST).read(options.date), path)
     print(path)
 
 
@@ -89,7 +93,8 @@ def _sync_queue(spark: SparkSession, options: Namespace) -> None:
     """Bring the stored CRM queue to a published call list, and print the change set's folder."""
     outputs = _outputs(spark, options)
     path = outputs.fresh_path("queue_changes", options.date)
-    calling.sync_queue(calling.queue_table(outputs), _published_list(outputs, options.date), path)
+    day_list = outputs.dated(CALL_LIST).read(options.date)
+    calling.sync_queue(calling.queue_table(outputs), day_list, path)
     print(path)
 
 
@@ -109,14 +114,6 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _published_list(outputs: Outputs, run_date: date) -> DataFrame:
-    """An unpublished date must not pass for an empty list, which would clear the CRM's queue."""
-    table = outputs.dated(CALL_LIST)
-    if run_date not in table.dates():
-        raise SystemExit(f"no call list has been published for {run_date}")
-    return table.read(run_date)
-
-
 def _inputs(spark: SparkSession, options: Namespace) -> Inputs:
     return Inputs(spark, options.input, options.input_format)
 

@@ -60,6 +60,9 @@ class DateRange:
         """The same range, started ``days`` earlier."""
         return DateRange(self.first - timedelta(days), self.last)
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 

@@ -48,10 +48,10 @@ def extract_matrix_inputs(inputs: Inputs, folder: str) -> Inputs:
     return Inputs(inputs.spark, folder, "csv")
 
 
-def publish_behavior(inputs: Inputs, outputs: Outputs, run_dates: RunDates) -> DataFrame:
-    """Publish the behaviour snapshot of a day, or backfill a range, and return what is stored."""
+def publish_behavior(inputs: Inputs, outputs: Outputs, run_dates: RunDates) -> None:
+    """Publish the behaviour snapshot of a day, or backfill a range."""
     rows = behavior_snapshot(inputs.events, inputs.snapshots, run_dates)
-    return outputs.dated(BEHAVIOR_SNAPSHOT).replace(rows, run_dates)
+    outputs.dated(BEHAVIOR_SNAPSHOT).replace(rows, run_dates)
 
 
 def refresh_feature_store(inputs: Inputs, outputs: Outputs, run_dates: RunDates) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from leadrank.functions.parsing import json_scalar, read_instant, read_json_obje
 from leadrank.functions.scoring import CutOff, is_labelled, tier
 from leadrank.operators.grouping import first_per_group, stack_rows
 
-DOCUMENT_FIELDS = ("lead_id", "score", "model_version", "score_timestamp")
 STAGED_COLUMNS = {
     "lead_id": "string",
     "propensity_score": "double",
@@ -29,15 +29,18 @@ STAGED_SCHEMA = ", ".join(map(" ".join, STAGED_COLUMNS.items()))
 LOWEST_RAW_SCORE, HIGHEST_RAW_SCORE = -0.01, 1.01
 VALID = "VALID"
 
-# The layout of nearly all documents: the four fields in order, without spaces or escapes.
-# Such text is cut at its quotes, which is several times cheaper than parsing it.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-COMPACT_DOCUMENT = (
-    rf'^\{{"lead_id":{_PLAIN_TEXT},"score":{_JSON_NUMBER},'
-    rf'"model_version":{_PLAIN_TEXT},"score_timestamp":{_PLAIN_TEXT}\}}\z'
+# The layout of nearly all documents: exactly the four fields, in order and without escapes.
+# Such text is cut at its quotes, which takes under half the time of parsing it.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+USUAL_LAYOUT = (
+    rf'^\{{"lead_id": ?{_PLAIN_TEXT}, ?"score": ?{_JSON_NUMBER}, ?'
+    rf'"model_version": ?{_PLAIN_TEXT}, ?"score_timestamp": ?{_PLAIN_TEXT}\}}\z'
 )
 
+# A document's fields, and which piece of a usual document holds each one after that cut.
+DOCUMENT_FIELDS = {"lead_id": 3, "score": 6, "model_version": 9, "score_timestamp": 13}
+
 
 def parse_predictions(predictions: DataFrame) -> DataFrame:
     """Every document with its typed fields, its UTC ``score_date`` and its ``outcome``.
@@ -45,30 +48,31 @@ def parse_predictions(predictions: DataFrame) -> DataFrame:
     The outcome is VALID or the first reason to reject the document.
     """
     text, pieces, document = F.col("prediction"), F.col("pieces"), F.col("document")
-    compact = pieces.isNotNull()
-    opened = predictions.select(
-        text, F.when(text.rlike(COMPACT_DOCUMENT), F.split(text, '"')).alias("pieces")
-    ).withColumn("document", F.when(~compact, read_json_object(text, DOCUMENT_FIELDS)))
+    usual = pieces.isNotNull()
 
-    def field(name: str, piece: int) -> Column:
-        return F.when(compact, pieces[piece]).otherwise(json_scalar(text, document, name))
+    def field(name: str) -> Column:
+        piece = pieces[DOCUMENT_FIELDS[name]]
+        return F.when(usual, piece).otherwise(json_scalar(text, document, name))
 
+    opened = (
+        predictions.withColumn("pieces", F.when(text.rlike(USUAL_LAYOUT), F.split(text, '"')))
+        .withColumn("document", F.when(~usual, read_json_object(text, list(DOCUMENT_FIELDS))))
+        .withColumn("timestamp_text", field("score_timestamp"))
+    )
+    usual_score = F.btrim(pieces[DOCUMENT_FIELDS["score"]], F.lit(":, ")).try_cast("double")
     fields = {
-        "is_json": compact | document.isNotNull(),
-        "lead_id": field("lead_id", 3),
-        "raw_score": F.when(compact, F.btrim(pieces[6], F.lit(":,")).try_cast("double")).otherwise(
-            read_number(document["score"])
-        ),
-        "model_version": field("model_version", 9),
+        "is_json": usual | document.isNotNull(),
+        "lead_id": field("lead_id"),
+        "raw_score": F.when(usual, usual_score).otherwise(read_number(document["score"])),
+        "model_version": field("model_version"),
         "scored_at": read_instant(F.col("timestamp_text")),
     }
     # Passing the fields through a generator keeps later filters from repeating the parse.
-    typed = opened.withColumn("timestamp_text", field("score_timestamp", 13)).select(
-        text, stack_rows([fields])
+    return (
+        opened.select(text, stack_rows([fields]))
+        .withColumns({"score_date": utc_date(F.col("scored_at")), "outcome": _outcome()})
+        .drop("is_json")
     )
-    return typed.withColumns(
-        {"score_date": utc_date(F.col("scored_at")), "outcome": _outcome()}
-    ).drop("is_json")
 
 
 def valid_predictions(
@@ -147,10 +151,10 @@ def _may_be_dated(span: DateRange) -> Column:
     Its timestamp spells one of the dates, or a neighbouring one followed by a zone offset, or is
     hidden behind JSON escapes.
     """
+    neighbours = (span.shifted(-1).first, span.shifted(1).last)
+    spellings = [*map(str, span), *(rf"{day}[T ][\d:.]+[+-]" for day in neighbours)]
+    # A shared literal start lets the regular expression skip through the text.
+    start = commonprefix(spellings)
+    endings = "|".join(spelling.removeprefix(start) for spelling in spellings)
     text = F.col("prediction")
-    found = text.contains("\\u")
-    for day in span:
-        found |= text.contains(day.isoformat())
-    for day in (span.shifted(-1).first, span.shifted(1).last):
-        found |= text.contains(day.isoformat()) & text.rlike(rf"{day}[T ][\d:.]++[+-]")
-    return found
+    return text.rlike(f"{start}(?:{endings})") | text.contains("\\u")

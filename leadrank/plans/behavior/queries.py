@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadrank.domain import DateRange
+from leadrank.domain import DateRange, RunDates
 from leadrank.jobs.features import publish_behavior
 from leadrank.operators import behavior_history as history
 from leadrank.operators import behavior_snapshot as snapshot
 from leadrank.operators import call_timing, profiling, sketches, snapshots
 from leadrank.plans.common import RUN_DATE, RUN_DATES
 from leadrank.sources.inputs import Inputs
-from leadrank.sources.outputs import Outputs
+from leadrank.sources.outputs import BEHAVIOR_SNAPSHOT, Outputs
 
 
 def active_leads(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -36,14 +36,14 @@ def pre_conversion_features(
 
 def behavior_snapshot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The published 7, 30 and 90-day behaviour and engagement score of every active lead."""
-    return publish_behavior(Inputs(spark, data_dir), Outputs.in_scratch(spark), run_date)
+    return _published_snapshot(Inputs(spark, data_dir), run_date)
 
 
 def behavior_backfill(
     spark: SparkSession, data_dir: str, run_dates: DateRange = RUN_DATES
 ) -> DataFrame:
     """The published behaviour snapshots of a range of dates, from one scan of the events."""
-    return publish_behavior(Inputs(spark, data_dir), Outputs.in_scratch(spark), run_dates)
+    return _published_snapshot(Inputs(spark, data_dir), run_dates)
 
 
 def late_event_restatement(
@@ -88,3 +88,9 @@ def call_window_model(spark: SparkSession, data_dir: str, run_date: date = RUN_D
         inputs.crm,
         snapshots.active_leads(inputs.snapshots, run_date),
     )
+
+
+def _published_snapshot(inputs: Inputs, run_dates: RunDates) -> DataFrame:
+    outputs = Outputs.in_scratch(inputs.spark)
+    publish_behavior(inputs, outputs, run_dates)
+    return outputs.dated(BEHAVIOR_SNAPSHOT).read(run_dates).select(*snapshot.snapshot_columns())

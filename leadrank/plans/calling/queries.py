@@ -75,8 +75,9 @@ def lead_top_arguments(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 def call_list(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The published morning list: one HOT or WARM lead per customer, ranked for each broker."""
-    rows = calling.build_call_list(Inputs(spark, data_dir), run_date)
-    return calling.publish_call_list(rows, Outputs.in_scratch(spark), run_date)
+    inputs, outputs = Inputs(spark, data_dir), Outputs.in_scratch(spark)
+    calling.publish_call_list(calling.build_call_list(inputs, run_date), outputs, run_date)
+    return outputs.dated(CALL_LIST).read(run_date).select(*listing.CALL_LIST_COLUMNS)
 
 
 def call_list_retention(

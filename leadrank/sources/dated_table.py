@@ -1,22 +1,17 @@
-"""Published tables with one partition per ``score_date``.
-
-A run replaces its own dates and leaves the others alone, so any day can be rerun safely.
-"""
+"""Published Parquet tables with one ``score_date=...`` folder per date."""
 
 from __future__ import annotations
 
 import logging
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadrank.domain import DateRange, RunDates
 from leadrank.functions.dates import within
 from leadrank.sources.folder import Folder
-from leadrank.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,30 +19,78 @@ DATE_COLUMN = "score_date"
 EXPIRED_NOTE = "_EXPIRED"
 
 
-class DatedTable(ABC):
-    """A table partitioned by ``score_date`` and optionally clustered within each date."""
+class NotPublished(LookupError):
+    """The table has none of the dates that were asked for."""
+
+
+class DatedTable:
+    """A table in which a run replaces its own dates and leaves the others alone.
 
-    def __init__(self, spark: SparkSession, cluster_by: Sequence[str] = ()) -> None:
+    ``cluster_by`` orders the rows within a date. With a ``catalog_name``, the folder is also kept
+    registered as an external table, for SQL clients and dashboards.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        cluster_by: Sequence[str] = (),
+        catalog_name: str | None = None,
+    ) -> None:
         self.spark = spark
+        self.folder = Folder(spark, path)
         self.cluster_by = tuple(cluster_by)
+        self.catalog_name = catalog_name
 
-    def read(self, dates: RunDates | None = None) -> DataFrame:
-        rows = self._scan()
-        return rows if dates is None else rows.where(within(DATE_COLUMN, dates))
-
-    def replace(self, rows: DataFrame, dates: RunDates) -> DataFrame:
-        """Make ``rows`` the whole content of ``dates``, and return them as stored.
+    def dates(self) -> list[date]:
+        """The published dates that have not expired, in order."""
+        stored = self.folder.matches(f"{DATE_COLUMN}=*")
+        expired = self.folder.matches(f"{DATE_COLUMN}=*/{EXPIRED_NOTE}")
+        return sorted(set(map(_date_of, stored)) - set(map(_date_of, expired)))
 
-        A date without rows becomes empty; rows of other dates are not written.
+    def read(self, dates: RunDates | None = None) -> DataFrame:
+        """The rows of some or all dates. Dates never published do not pass for empty ones."""
+        found = [day for day in self.dates() if dates is None or day in DateRange.of(dates)]
+        if not found:
+            raise NotPublished(f"{self.folder.path} has nothing for {dates or 'any date'}")
+        folders = (self.folder / _partition_of(day) for day in found)
+        return self.spark.read.option("basePath", self.folder.path).parquet(*folders)
+
+    def replace(self, rows: DataFrame, dates: RunDates) -> None:
+        """Make ``rows`` the whole content of ``dates``.
+
+        A date without rows becomes empty, and rows of other dates are not written. The old content
+        stays in place until all new files are complete.
         """
-        self._replace(rows.where(within(DATE_COLUMN, dates)), DateRange.of(dates))
-        return self.read(dates).select(*rows.columns)
+        span = DateRange.of(dates)
+        files_before = {}
+        for name in map(_partition_of, span):
+            self.folder.claim(name)
+            files_before[name] = self.folder.first_match(f"{name}/part-*")
+        writer = self._clustered(rows.where(within(DATE_COLUMN, span))).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.folder.path, mode="overwrite", partitionBy=DATE_COLUMN
+        )
+        # Dynamic overwrite skips a date without rows, which would keep its previous files.
+        for name, file in files_before.items():
+            if self.folder.first_match(f"{name}/part-*") == file:
+                rows.drop(DATE_COLUMN).limit(0).write.parquet(self.folder / name, mode="overwrite")
+        if self.catalog_name:
+            self._register(rows.schema)
 
     def expire(self, before: date) -> list[date]:
-        """Take every date earlier than ``before`` out of the table and return those dates."""
+        """Take every date earlier than ``before`` out of the table, and return those dates.
+
+        A date's folder is deleted if this run created it. A folder from an earlier run is marked
+        ``_EXPIRED`` instead, and its files are left to the storage's lifecycle rules.
+        """
         expired = [day for day in self.dates() if day < before]
-        for day in expired:
-            self._drop(day)
+        if expired and self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
+            self._alter("DROP IF EXISTS " + ", ".join(map(_partition_spec, expired)))
+        for name in map(_partition_of, expired):
+            if not self.folder.remove_if_claimed(name):
+                self.folder.write_note(f"{name}/{EXPIRED_NOTE}", {"older_than": str(before)})
+                log.warning("%s has expired and its files can be purged", self.folder / name)
         return expired
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -57,104 +100,26 @@ class DatedTable(ABC):
         layout = (DATE_COLUMN, *self.cluster_by)
         return rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
 
-    @abstractmethod
-    def dates(self) -> list[date]:
-        """The published dates, in order."""
-
-    @abstractmethod
-    def _scan(self) -> DataFrame: ...
-
-    @abstractmethod
-    def _replace(self, rows: DataFrame, dates: DateRange) -> None: ...
-
-    @abstractmethod
-    def _drop(self, day: date) -> None: ...
-
-
-class FolderTable(DatedTable):
-    """A dated table stored as plain Parquet, in ``score_date=...`` folders.
-
-    Expiry deletes the date folders that this run created. A folder from an earlier run is marked
-    ``_EXPIRED`` instead: it leaves the table at once, and its files are left to the storage's
-    lifecycle rules. Use a ``CatalogTable`` to have the catalog manage the files.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, cluster_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, cluster_by)
-        self.folder = Folder(spark, path)
-
-    def dates(self) -> list[date]:
-        return [
-            _date_of(name)
-            for name in self.folder.names(f"{DATE_COLUMN}=*")
-            if not self.folder.exists(f"{name}/{EXPIRED_NOTE}")
-        ]
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder.path).where(
-            F.col(DATE_COLUMN).isin(self.dates())
+    def _register(self, schema: StructType) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema.toNullable().toDDL()}) "
+            f"USING parquet PARTITIONED BY ({DATE_COLUMN}) LOCATION :folder",
+            {"table": self.catalog_name, "folder": self.folder.path},
         )
+        self._alter("ADD IF NOT EXISTS " + " ".join(map(_partition_spec, self.dates())))
+        self.spark.catalog.refreshTable(self.catalog_name)
 
-    def _replace(self, rows: DataFrame, dates: DateRange) -> None:
-        files_before = {}
-        for name in map(_partition_of, dates):
-            self.folder.claim(name)
-            files_before[name] = self.folder.names(f"{name}/*")
-        writer = self._clustered(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy=DATE_COLUMN)
-        # Dynamic overwrite skips a date without rows, which would keep its previous content.
-        for name, files in files_before.items():
-            if self.folder.names(f"{name}/*") == files:
-                rows.drop(DATE_COLUMN).limit(0).write.parquet(self.folder / name, mode="overwrite")
-
-    def _drop(self, day: date) -> None:
-        name = _partition_of(day)
-        if not self.folder.remove_if_claimed(name):
-            self.folder.write_note(f"{name}/{EXPIRED_NOTE}", {DATE_COLUMN: day.isoformat()})
-            log.warning("%s has expired and its files can be purged", self.folder / name)
-
-
-class CatalogTable(DatedTable):
-    """A dated table in the session's catalog, created on first use and changed through SQL."""
-
-    def __init__(self, spark: SparkSession, name: str, cluster_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, cluster_by)
-        self.name = name
-
-    def dates(self) -> list[date]:
-        if not self.spark.catalog.tableExists(self.name):
-            return []
-        partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
-        return sorted(_date_of(row.partition) for row in partitions)
-
-    def _scan(self) -> DataFrame:
-        return self.spark.table(self.name)
-
-    def _replace(self, rows: DataFrame, dates: DateRange) -> None:
-        rows.limit(0).write.saveAsTable(self.name, mode="ignore", partitionBy=DATE_COLUMN)
-        columns = self._scan().drop(DATE_COLUMN).columns
-        if len(dates) > 1:
-            rows = materialize(rows)
-        for day in dates:
-            self._sql(
-                f"INSERT OVERWRITE IDENTIFIER(:table) {_partition_spec(day)} TABLE {{rows}}",
-                rows=self._clustered(rows.where(within(DATE_COLUMN, day))).select(*columns),
-            )
-
-    def _drop(self, day: date) -> None:
-        self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {_partition_spec(day)}")
-
-    def _sql(self, statement: str, **tables: DataFrame) -> DataFrame:
-        return self.spark.sql(statement, args={"table": self.name}, **tables)
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:table) {change}", {"table": self.catalog_name})
 
 
 def _partition_of(day: date) -> str:
-    return f"{DATE_COLUMN}={day.isoformat()}"
+    return f"{DATE_COLUMN}={day}"
 
 
 def _partition_spec(day: date) -> str:
-    return f"PARTITION ({DATE_COLUMN} = '{day.isoformat()}')"
+    return f"PARTITION ({DATE_COLUMN} = '{day}')"
 
 
-def _date_of(partition: str) -> date:
-    return date.fromisoformat(partition.removeprefix(f"{DATE_COLUMN}="))
+def _date_of(name: str) -> date:
+    return date.fromisoformat(name.removeprefix(f"{DATE_COLUMN}=").partition("/")[0])

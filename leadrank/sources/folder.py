@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -17,10 +18,10 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(settings)
+        self._files = self._hadoop_path(path).getFileSystem(settings)
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
         self._claimed: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
@@ -29,10 +30,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The last path segment of every entry that matches a glob pattern, sorted."""
-        matches = self._files.globStatus(self._at(pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+    def matches(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as sorted names relative to this folder."""
+        return sorted(self._glob(pattern))
+
+    def first_match(self, pattern: str) -> str | None:
+        return next(self._glob(pattern), None)
 
     def rename(self, name: str, new_name: str) -> None:
         """Make a finished file or folder appear under its final name in one step."""
@@ -70,5 +73,10 @@ class Folder:
         self._claimed.remove(name)
         return self._files.delete(self._at(name), True)
 
+    def _glob(self, pattern: str) -> Iterator[str]:
+        depth = pattern.count("/") + 1
+        for entry in self._files.globStatus(self._at(pattern)) or []:
+            yield "/".join(entry.getPath().toString().split("/")[-depth:])
+
     def _at(self, name: str) -> Any:
         return self._hadoop_path(self / name)

@@ -51,7 +51,9 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.partition = partition.cast("string")
+        # A partition's name in the folder, which Spark then has no reason to escape.
+        self.partition = F.regexp_replace(F.concat_ws("", F.lit("p"), partition), r"[^\w-]", "_")
+        self._known: _Commit | None = None
 
     def exists(self) -> bool:
         return self._latest().schema is not None
@@ -111,8 +113,13 @@ class KeyedTable:
         return {part: name for part, name in names.items() if self.folder.exists(name)}
 
     def _latest(self) -> _Commit:
-        notes = self.folder.names("commits/*.json")
-        return _Commit(**self.folder.read_note(f"commits/{notes[-1]}")) if notes else _Commit()
+        """Lists the commits only once; after that it just looks for newer ones."""
+        if self._known is None:
+            notes = self.folder.matches("commits/*.json")
+            self._known = _Commit(**self.folder.read_note(notes[-1])) if notes else _Commit()
+        while self.folder.exists(note := _note_of(self._known.version + 1)):
+            self._known = _Commit(**self.folder.read_note(note))
+        return self._known
 
     def _discard_superseded(self, previous: _Commit) -> None:
         """Free this run's own outdated files. The previous version stays for open readers."""

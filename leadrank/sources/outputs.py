@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 
-from leadrank.sources.dated_table import CatalogTable, DatedTable, FolderTable
+from leadrank.sources.dated_table import DatedTable
 from leadrank.sources.keyed_table import KeyedTable
 from leadrank.sources.scratch import scratch_folder
 
@@ -20,7 +20,7 @@ CLUSTERING = {CALL_LIST: ("lead_tier", "product_target")}
 
 
 class Outputs:
-    """The tables and files under one folder. With a ``database``, dated tables go there instead."""
+    """The tables and files under one folder. A ``database`` also lists the dated tables."""
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
         self.spark = spark
@@ -42,12 +42,9 @@ class Outputs:
 
     def dated(self, name: str) -> DatedTable:
         if name not in self._dated:
+            catalog_name = f"{self.database}.{name}" if self.database else None
             cluster_by = CLUSTERING.get(name, ())
-            self._dated[name] = (
-                CatalogTable(self.spark, f"{self.database}.{name}", cluster_by)
-                if self.database
-                else FolderTable(self.spark, self.path(name), cluster_by)
-            )
+            self._dated[name] = DatedTable(self.spark, self.path(name), cluster_by, catalog_name)
         return self._dated[name]
 
     def keyed(self, name: str, partition: Column) -> KeyedTable:

@@ -12,6 +12,7 @@ from leadrank.domain import ENGAGEMENT_EVENTS, HOT, QUOTE_VIEWED
 from leadrank.functions.dates import utc_date, utc_midnight
 from leadrank.operators.behavior_snapshot import events_per_run_date, snapshot_rows, snapshot_tally
 from leadrank.operators.call_timing import calls
+from leadrank.operators.grouping import stack_rows
 from leadrank.operators.snapshots import LEAD_DAY, active_leads
 from leadrank.operators.staging import stage_scores
 from leadrank.sources.dated_table import DatedTable
@@ -56,25 +57,37 @@ def flag_engagement_surges(
 ) -> DataStreamWriter:
     """Store each lead and day whose trailing week, both ends included, has enough engagements.
 
+    An event lies in eight such windows. Eight consecutive windows share one state row, which
+    makes that two state updates per event rather than eight.
     By default no event is ever too late. ``max_delay_days`` trades that for bounded state.
     """
+    length = SURGE_WINDOW_DAYS + 1
     engagements = events.where(
         F.col("event_type").isin(*ENGAGEMENT_EVENTS) & F.col("lead_id").isNotNull()
     ).withColumn("day", utc_midnight(F.col("event_date")))
-    weeks = (
-        _forgetting(engagements, max_delay_days)
-        .groupBy("lead_id", F.window("day", f"{SURGE_WINDOW_DAYS + 1} days", "1 day"))
-        .agg(
-            F.count("*").alias("n_engagements"),
-            F.count_if(F.col("event_type") == QUOTE_VIEWED).alias("n_quotes_viewed"),
-        )
+    in_blocks = _forgetting(engagements, max_delay_days).withColumn(
+        "block", F.window("day", f"{2 * length - 1} days", f"{length} days")
     )
+    block_start = utc_date(F.col("block.start"))
+    place, is_quote = F.datediff("event_date", block_start), F.col("event_type") == QUOTE_VIEWED
+    counts, windows = [], []
+    for first in range(length):
+        inside = place.between(first, first + SURGE_WINDOW_DAYS)
+        counts.append(F.count_if(inside).alias(f"engagements_{first}"))
+        counts.append(F.count_if(inside & is_quote).alias(f"quotes_{first}"))
+        windows.append(
+            {
+                "window_end": F.date_add(block_start, first + SURGE_WINDOW_DAYS),
+                "n_engagements": F.col(f"engagements_{first}"),
+                "n_quotes_viewed": F.col(f"quotes_{first}"),
+            }
+        )
     # Counts only grow, so a window that has reached the minimum never has to be withdrawn.
-    flagged = weeks.where(F.col("n_engagements") >= min_engagements).select(
-        "lead_id",
-        F.date_sub(utc_date(F.col("window.end")), 1).alias("window_end"),
-        "n_engagements",
-        "n_quotes_viewed",
+    flagged = (
+        in_blocks.groupBy("lead_id", "block")
+        .agg(*counts)
+        .select("lead_id", stack_rows(windows))
+        .where(F.col("n_engagements") >= max(min_engagements, 1))
     )
     return _store_updates(flagged, surges, ["lead_id", "window_end"], checkpoint)
 

@@ -65,7 +65,7 @@ def test_a_saved_model_drives_the_day_through_to_the_crm(spark, awkward_dir, tmp
 
 
 def test_an_unpublished_date_is_not_sent_to_the_crm(spark, tmp_path):
-    with pytest.raises(SystemExit, match="no call list"):
+    with pytest.raises(SystemExit, match=f"nothing for {TODAY}"):
         run_command("sync-queue", "--output", tmp_path, "--date", TODAY)
 
 

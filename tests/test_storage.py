@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -10,13 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadrank.domain import DateRange
-from leadrank.sources.dated_table import CatalogTable, FolderTable
+from leadrank.sources.dated_table import DatedTable, NotPublished
 from leadrank.sources.folder import Folder
 from leadrank.sources.inputs import Inputs
 from leadrank.sources.keyed_table import Delivery, KeyedTable
 from leadrank.sources.scratch import checkpoint_root
 from leadrank.sources.text_files import read_csv, write_csv
-from tests.support import TODAY, assert_same_rows, days_ago, frame, physical_plan
+from tests.support import TODAY, assert_same_rows, days_ago, frame
 
 HARD_TEXT = [None, "", " x ", '"', '""', "a,b", "\\", '\\"', "\\N", "a\r\nb", "\r", "#", "é😀", "\0"]
 
@@ -34,21 +35,31 @@ def data_files(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
-@pytest.fixture(params=["folder", "catalog"])
-def open_table(request, spark, tmp_path):
+@pytest.fixture
+def open_table(spark, tmp_path):
     """Opens one and the same dated table anew, as each run does."""
-    name = f"dated_{uuid4().hex}"
-    if request.param == "catalog":
-        return lambda: CatalogTable(spark, name, ["name"])
-    return lambda: FolderTable(spark, f"{tmp_path}/{name}", ["name"])
+    return partial(DatedTable, spark, f"{tmp_path}/table")
 
 
 def test_a_rerun_replaces_only_its_own_date(spark, open_table):
     open_table().replace(days(spark, old=1, first=0), DateRange(days_ago(1), TODAY))
-    stored = open_table().replace(days(spark, second=0, stray=1), TODAY)
-    assert names(stored) == ["second"]
+    open_table().replace(days(spark, second=0, stray=1), TODAY)
+    assert names(open_table().read(TODAY)) == ["second"]
     assert names(open_table().read()) == ["old", "second"]
-    assert "score_date" in physical_plan(stored).partition("PartitionFilters")[2]
+    assert all(f"score_date={TODAY}" in path for path in open_table().read(TODAY).inputFiles())
+    with pytest.raises(NotPublished):
+        open_table().read(days_ago(2))
+
+
+def test_the_catalog_follows_reruns_and_expiry(spark, open_table):
+    name = f"dated_{uuid4().hex}"
+    open_table().replace(days(spark, gone=9, old=8), DateRange(days_ago(9), days_ago(8)))
+    open_table().expire(before=days_ago(8))
+    open_table(catalog_name=name).replace(days(spark, first=0), TODAY)
+    assert names(spark.table(name)) == ["first", "old"]
+    open_table(catalog_name=name).replace(days(spark, second=0), TODAY)
+    open_table(catalog_name=name).expire(before=TODAY)
+    assert names(spark.table(name)) == ["second"]
 
 
 def test_an_empty_rerun_empties_its_date(spark, open_table):
@@ -78,8 +89,8 @@ def test_dates_expire_across_runs_and_can_be_published_again(spark, open_table):
 
 
 def test_expiry_deletes_only_folders_of_its_own_run(spark, tmp_path):
-    FolderTable(spark, str(tmp_path)).replace(days(spark, earlier=9), days_ago(9))
-    table = FolderTable(spark, str(tmp_path))
+    DatedTable(spark, str(tmp_path)).replace(days(spark, earlier=9), days_ago(9))
+    table = DatedTable(spark, str(tmp_path))
     table.replace(days(spark, own=8), days_ago(8))
     table.expire(before=TODAY)
     assert not Path(tmp_path, f"score_date={days_ago(8)}").exists()
@@ -91,7 +102,7 @@ def test_each_file_of_a_clustered_table_is_sorted(spread_out, tmp_path):
     rows = spread_out.range(200).select(
         (F.col("id") % 7).alias("name"), F.lit(TODAY).alias("score_date")
     )
-    FolderTable(spread_out, str(tmp_path), ["name"]).replace(rows, TODAY)
+    DatedTable(spread_out, str(tmp_path), ["name"]).replace(rows, TODAY)
     contents = [pq.ParquetFile(path).read()["name"].to_pylist() for path in data_files(tmp_path)]
     assert all(values == sorted(values) for values in contents)
     assert sum(len(set(values)) for values in contents) == 7
@@ -110,6 +121,13 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 1), (2, 1), (3, 6)])
 
 
+def test_any_value_can_name_a_partition(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), F.col("key"))
+    for _ in range(2):
+        table.upsert(frame(spark, key=HARD_TEXT, amount=[1] * len(HARD_TEXT)), total_per_key)
+    assert_same_rows(table.read(), [(key, 2) for key in HARD_TEXT])
+
+
 def test_a_failed_delivery_changes_nothing_and_counts_once_when_retried(spark, tmp_path):
     def deliver(number, resolve=total_per_key):
         table = KeyedTable(spark, str(tmp_path), F.col("key"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from leadrank.sources.dated_table import FolderTable
+from leadrank.sources.dated_table import DatedTable
 from leadrank.sources.keyed_table import KeyedTable, lead_bucket
 from leadrank.streaming import events, scores
 from leadrank.streaming.arrivals import arriving
@@ -28,7 +28,7 @@ def catch_up(writer):
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-class UnreachableTable(FolderTable):
+class UnreachableTable(DatedTable):
     def replace(self, rows, dates):
         raise OSError("storage is unreachable")
 
@@ -36,7 +36,7 @@ class UnreachableTable(FolderTable):
 def test_a_batch_that_fails_after_being_tallied_is_not_counted_twice(spark, tmp_path, arrive):
     snapshots = table(spark, "dim_leads", [(lead, 1, "NEW", days_ago(1)) for lead in "ab"])
 
-    def run(rows, kind=FolderTable):
+    def run(rows, kind=DatedTable):
         published = kind(spark, f"{tmp_path}/snapshot")
         tallies = KeyedTable(spark, f"{tmp_path}/tallies", lead_bucket())
         catch_up(
@@ -76,6 +76,14 @@ def test_an_older_document_never_replaces_a_newer_one(spark, tmp_path, arrive):
         assert latest.read().first().propensity_score == 0.2
 
 
+def test_two_streams_do_not_mistake_each_others_batches_for_their_own(spark, tmp_path, arrive):
+    latest = KeyedTable(spark, f"{tmp_path}/latest", lead_bucket())
+    for lead in "ab":
+        stream = arrive("raw_predictions", [(document(lead, 0.5),)])
+        catch_up(scores.maintain_latest_scores(stream, latest, f"{tmp_path}/state-{lead}"))
+    assert set(by_lead(latest.read())) == {"a", "b"}
+
+
 def test_calls_are_matched_whichever_side_arrives_first(spark, tmp_path, arrive):
     matches = KeyedTable(spark, f"{tmp_path}/matches", F.col("score_date"))
     for scored_lead, called_lead in ("ab", "ba"):
