@@ -13,7 +13,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from leadrank.domain import DateRange
-from leadrank.jobs import calling, daily, features, modelling
+from leadrank.jobs import calling, daily, features, intake, modelling, streams
 from leadrank.model import ModelSettings, PropensityModel, TooFewExamples
 from leadrank.operators.vocabulary import MAIN_CODES
 from leadrank.plans.catalog import named_queries
@@ -21,9 +21,21 @@ from leadrank.session import build_session
 from leadrank.sources.dated_table import NotPublished
 from leadrank.sources.inputs import INPUT_FORMATS, Inputs
 from leadrank.sources.outputs import CALL_LIST, Outputs
+from leadrank.streaming.arrivals import follow
 
 Command = Callable[[SparkSession, Namespace], None]
 
+# Each stream by name, built from the fixed inputs, the outputs and the run date.
+STREAMS = {
+    "event-landing": lambda inputs, outputs, day: streams.event_landing(outputs),
+    "behavior-snapshot": streams.behavior_snapshot,
+    "engagement-surges": lambda inputs, outputs, day: streams.engagement_surges(outputs),
+    "hot-lead-calls": lambda inputs, outputs, day: streams.hot_lead_calls(outputs),
+    "staged-scores": lambda inputs, outputs, day: streams.staged_scores(outputs),
+    "latest-scores": lambda inputs, outputs, day: streams.latest_scores(outputs),
+    "customer-winners": lambda inputs, outputs, day: streams.customer_winners(inputs, outputs),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -41,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _daily(spark: SparkSession, options: Namespace) -> None:
     """Publish the behaviour snapshot, the staged scores and the call list."""
-    daily.run_daily(spark, options.input, options.output, options.date, **_storage(options))
+    daily.run_daily(spark, options.input, options.output, options.date, **_daily_options(options))
 
 
 def _daily_with_model(spark: SparkSession, options: Namespace) -> None:
@@ -54,7 +66,7 @@ def _daily_with_model(spark: SparkSession, options: Namespace) -> None:
         settings=options.settings,
         model_path=options.model,
         model_version=options.model_version,
-        **_storage(options),
+        **_daily_options(options),
     )
 
 
@@ -98,6 +110,22 @@ def _sync_queue(spark: SparkSession, options: Namespace) -> None:
     print(path)
 
 
+def _upsert_leads(spark: SparkSession, options: Namespace) -> None:
+    """Apply the lead CSV lines to the stored lead table, which starts as a copy of the input's."""
+    inputs, table = _inputs(spark, options), intake.lead_table(_outputs(spark, options))
+    intake.seed_lead_table(table, inputs.leads)
+    intake.upsert_lead_lines(table, inputs.csv_lines)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on the files that have arrived since it last ran."""
+    outputs = _outputs(spark, options)
+    job = STREAMS[options.name](_inputs(spark, options), outputs, options.date)
+    scope = options.date if options.name == "behavior-snapshot" else "all-dates"
+    checkpoint = outputs.path(f"checkpoints/{options.name}/{scope}")
+    follow(spark, job, options.landing, checkpoint, options.every)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query, and show its first rows or save it as Parquet."""
     query = named_queries()[options.name]
@@ -122,8 +150,9 @@ def _outputs(spark: SparkSession, options: Namespace) -> Outputs:
     return Outputs(spark, options.output, options.database)
 
 
-def _storage(options: Namespace) -> dict[str, str | None]:
-    return {"input_format": options.input_format, "database": options.database}
+def _daily_options(options: Namespace) -> dict[str, object]:
+    names = ("input_format", "database", "learn_call_windows")
+    return {name: getattr(options, name) for name in names}
 
 
 def _model_settings(text: str) -> ModelSettings:
@@ -147,9 +176,10 @@ def _parser() -> ArgumentParser:
     reads = [source, _option("--input-format", choices=INPUT_FORMATS, default="parquet")]
     writes = [
         _option("--output", required=True, help="folder of the published tables and files"),
-        _option("--database", help="keep dated tables in this catalog database instead"),
+        _option("--database", help="also register the dated tables in this catalog database"),
     ]
     tunes = _option("--settings", type=_model_settings, help='JSON, such as {"max_depth": 4}')
+    windows = _option("--learn-call-windows", action="store_true", help="learn when leads answer")
 
     parser = ArgumentParser(prog="leadrank", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -159,8 +189,8 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("daily", _daily, *reads, *writes)
-    with_model = add("daily-with-model", _daily_with_model, *reads, *writes, tunes)
+    add("daily", _daily, *reads, *writes, windows)
+    with_model = add("daily-with-model", _daily_with_model, *reads, *writes, windows, tunes)
     with_model.add_argument("--model", help="score with this saved model instead of training")
     with_model.add_argument("--model-version", default=modelling.FIRST_VERSION)
     train = add("train", _train, *reads, tunes)
@@ -170,6 +200,11 @@ def _parser() -> ArgumentParser:
     add("features", _features, *reads, *writes).add_argument("--since", type=date.fromisoformat)
     add("export", _export, *writes)
     add("sync-queue", _sync_queue, *writes)
+    add("upsert-leads", _upsert_leads, *reads, *writes)
+    stream = add("stream", _stream, *reads, *writes)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="holds a folder per arriving table")
+    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     query = add("query", _query, source)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--days", type=int, default=10, help="run dates of a query over a range")

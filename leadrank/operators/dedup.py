@@ -31,9 +31,14 @@ def best_per_tax_id(candidates: DataFrame) -> DataFrame:
     return first_per_group(candidates, TAX_ID_DAY, best_first())
 
 
+def with_customers(leads: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join leads to their customers, however many of them one customer has."""
+    return salted_lookup(materialize(leads), customers, ["customer_id"], ["lead_id"], how)
+
+
 def crm_context(snapshots: DataFrame, customers: DataFrame, run_dates: RunDates) -> DataFrame:
     """Each lead's snapshot row joined to its customer; leads of unknown customers drop out."""
-    return leads_as_seen(snapshots, run_dates).join(customers, "customer_id")
+    return with_customers(leads_as_seen(snapshots, run_dates), customers)
 
 
 def customer_winners(
@@ -69,7 +74,7 @@ def suppressed_leads(
     """The HOT and WARM leads that lost to another lead of their tax id, beside that winner."""
     callable_rows = staged.where(F.col("lead_tier") != COLD)
     leads = _scored_leads(callable_rows, _only(snapshots, "customer_id", "broker_id"), run_dates)
-    candidates = materialize(leads.join(customers.select("customer_id", "cpf_cnpj"), "customer_id"))
+    candidates = materialize(with_customers(leads, customers.select("customer_id", "cpf_cnpj")))
     winners = best_per_tax_id(candidates).select(
         *TAX_ID_DAY,
         F.col("lead_id").alias("winner_lead_id"),
@@ -77,7 +82,7 @@ def suppressed_leads(
         F.col("broker_id").alias("winner_broker_id"),
     )
     return (
-        salted_lookup(candidates, winners, TAX_ID_DAY, spread_by="lead_id")
+        salted_lookup(candidates, winners, TAX_ID_DAY, spread_by=["lead_id"])
         .where(F.col("lead_id") != F.col("winner_lead_id"))
         .select(
             *LEAD_DAY,

@@ -66,7 +66,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Give rows the one ``lookup`` row of their key, spreading each key over many tasks.
 
@@ -74,6 +78,6 @@ def salted_lookup(
     key really uses, so rare keys cost nothing extra and no side has to fit in a broadcast.
     ``rows`` is read twice. Null keys match each other.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     copies = join_null_safe(salted.select(*on, "_salt").distinct(), lookup, on)
     return join_null_safe(salted, copies, [*on, "_salt"], how).drop("_salt")

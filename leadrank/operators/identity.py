@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadrank.operators.dedup import has_tax_id
+from leadrank.operators.dedup import has_tax_id, with_customers
 from leadrank.operators.grouping import salted_lookup, stack_rows
-from leadrank.sources.scratch import materialize
+from leadrank.sources.scratch import as_scratch_table, materialize
 
 
 def identity_groups(snapshots: DataFrame, customers: DataFrame) -> DataFrame:
@@ -22,31 +22,28 @@ def identity_groups(snapshots: DataFrame, customers: DataFrame) -> DataFrame:
     parties = customers.select(
         "customer_id", F.when(has_tax_id(), digits).otherwise(own_party).alias("party")
     )
+    named = with_customers(snapshots.select("lead_id", "customer_id").distinct(), parties, "left")
     # A lead has one row per day, which bounds the customers that it can have named.
-    links = materialize(
-        snapshots.select("lead_id", "customer_id")
-        .distinct()
-        .join(parties, "customer_id", "left")
-        .select("lead_id", "party", F.min("party").over(Window.partitionBy("lead_id")).alias("low"))
-    )
+    first_party = F.min("party").over(Window.partitionBy("lead_id"))
+    links = materialize(named.select("lead_id", "party", first_party.alias("low")))
     moves = links.where(F.col("party") > F.col("low")).select(F.col("party").alias("high"), "low")
-    roots = connected_components(moves).select(F.col("high").alias("party"), "low")
-    group = F.coalesce("low", "party").alias("group")
 
     unlinked = F.concat(F.lit("lead "), F.col("lead_id"))
-    first_parties = links.select("lead_id", F.coalesce("low", unlinked).alias("party")).distinct()
-    leads = materialize(first_parties.join(roots, "party", "left").select("lead_id", group))
-    records = parties.join(roots, "party", "left").select("customer_id", group)
-    groups = (
-        leads.unionByName(records, allowMissingColumns=True)
-        .groupBy("group")
-        .agg(
-            F.min("lead_id").alias("group_id"),
-            F.count("lead_id").alias("n_leads"),
-            F.count("customer_id").alias("n_customers"),
+    leads = links.select("lead_id", F.coalesce("low", unlinked).alias("party")).distinct()
+    members = leads.unionByName(parties, allowMissingColumns=True)
+    roots = connected_components(moves).withColumnRenamed("high", "party")
+    grouped = materialize(
+        salted_lookup(members, roots, ["party"], ["lead_id", "customer_id"], "left").select(
+            "lead_id", "customer_id", F.coalesce("low", "party").alias("group")
         )
     )
-    return salted_lookup(leads, groups, ["group"], spread_by="lead_id").drop("group")
+    groups = grouped.groupBy("group").agg(
+        F.min("lead_id").alias("group_id"),
+        F.count("lead_id").alias("n_leads"),
+        F.count("customer_id").alias("n_customers"),
+    )
+    grouped_leads = grouped.select("lead_id", "group").dropna()
+    return salted_lookup(grouped_leads, groups, ["group"], ["lead_id"]).drop("group")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,9 +52,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Chains halve at each step and the edge count never grows.
     """
-    edges = materialize(edges.distinct())
+    edges = as_scratch_table(edges.distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = as_scratch_table(step(edges), "edges")
     return edges
 
 
@@ -67,20 +65,20 @@ def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end to that node's own smallest neighbour."""
-    found = salted_lookup(edges, _smallest_neighbours(edges, "low"), ["low"], "high", "left")
+    found = salted_lookup(edges, _smallest_neighbours(edges, "low"), ["low"], ["high"], "left")
     return found.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach a node and all its smaller neighbours to the smallest of them."""
-    found = salted_lookup(edges, _smallest_neighbours(edges, "high"), ["high"], "low")
+    found = salted_lookup(edges, _smallest_neighbours(edges, "high"), ["high"], ["low"])
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return found.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points down has no other edge."""
-    ends = stack_rows([{"node": F.col("high"), "down": True}, {"node": F.col("low"), "down": False}])
+    ends = stack_rows({"node": F.col(end), "down": end == "high"} for end in ("high", "low"))
     nodes = edges.select(ends).groupBy("node")
     unsettled = (F.bool_or("down") & (F.count("*") > 1)).alias("unsettled")
     return nodes.agg(unsettled).where("unsettled").isEmpty()

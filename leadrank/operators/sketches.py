@@ -14,14 +14,20 @@ from leadrank.operators.matrix import feature_names
 from leadrank.operators.metrics import score_histogram, summarise_curve
 from leadrank.sources.scratch import materialize
 
-# A quantile sketch is off by at most one part in this many ranks.
+# A quantile of the scores is off by at most one part in this many ranks.
 SCORE_ACCURACY = 10_000
-FEATURE_ACCURACY = 1_000
 
+# List shares are read off this many evenly spaced quantiles of all scores.
 SHARE_GRID = 1_000
+
+# Bin edges per day; with the limit on days, they broadcast as at most 32 MB.
 CONVERTER_BINS = 2_047
 MAX_BROADCAST_DAYS = 2_000
 
+# A feature's KLL sketch is exact up to this many rows. Beyond, its rank error is below 0.0004
+# with 99 % confidence.
+FEATURE_SKETCH_SIZE = 8_192
+
 # A distinct-count sketch is exact up to 2 ** 14 leads and has a standard error of 0.8 % beyond.
 REACH_SKETCH_BITS = 14
 
@@ -112,8 +118,9 @@ def approx_channel_reach(
 def approx_feature_quantiles(
     matrix: DataFrame, percents: Sequence[int] = FEATURE_PERCENTS
 ) -> DataFrame:
-    """Percentiles of every feature, fill values included, within 0.001 in rank."""
-    ranks = [percent / 100 for percent in percents]
+    """Percentiles of every feature, fill values included. Each is a value that occurs."""
+    sketch = F.kll_sketch_agg_double("value", FEATURE_SKETCH_SIZE)
+    ranks = F.lit([percent / 100 for percent in percents])
     each_percent = stack_rows(
         {"pct": percent, "n_leads": F.col("n_rows"), "quantile_value": F.col("quantiles")[i]}
         for i, percent in enumerate(percents)
@@ -123,7 +130,7 @@ def approx_feature_quantiles(
         .groupBy("feature")
         .agg(
             F.count("*").alias("n_rows"),
-            F.percentile_approx("value", ranks, FEATURE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_get_quantile_double(sketch, ranks).alias("quantiles"),
         )
         .select("feature", each_percent)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadrank.functions.numeric import or_zero
 from leadrank.functions.scoring import is_labelled
-from leadrank.operators.grouping import stack_rows
+from leadrank.operators.grouping import broadcast_if_small, stack_rows
 from leadrank.operators.ordering import with_position
 
 PRODUCT_PREFIX, SEGMENT_PREFIX, SOURCE_PREFIX = "has_product_", "seg_", "src_"
@@ -91,7 +91,7 @@ def vocabulary_flags(
     """For each lead of a scoring batch, the flags it sets and how many of its values have none."""
     per_lead = (
         _categories_of(batch, products, crm)
-        .join(vocabulary, ["prefix", "category"], "left")
+        .join(broadcast_if_small(vocabulary, MAX_FLAG_COLUMNS), ["prefix", "category"], "left")
         .groupBy("lead_id")
         .agg(
             F.sort_array(F.collect_list("feature_name")).alias("flags"),

@@ -23,8 +23,9 @@ WITH counted AS (
         count(*) FILTER (age <= 90 AND event_type = 'CALL_ANSWERED') AS w90d_calls_answered,
         count(*) FILTER (age <= 90 AND event_type = 'CALL_MISSED') AS w90d_calls_missed,
         count(DISTINCT channel) FILTER (age <= 90) AS w90d_channel_diversity,
-        min(age) FILTER (event_type IN ('CALL_ANSWERED', 'QUOTE_VIEWED', 'EMAIL_CLICKED', 'PORTAL_LOGIN'))
-            AS engagement_age
+        min(age) FILTER (
+            event_type IN ('CALL_ANSWERED', 'QUOTE_VIEWED', 'EMAIL_CLICKED', 'PORTAL_LOGIN')
+        ) AS engagement_age
     FROM events_by_run_date
     GROUP BY lead_id, score_date
 )

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadrank.domain import DateRange, RunDates
+from leadrank.jobs.calling import build_call_windows
 from leadrank.jobs.features import publish_behavior
 from leadrank.operators import behavior_history as history
 from leadrank.operators import behavior_snapshot as snapshot
@@ -82,12 +83,7 @@ def call_window_model(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
     Events have no time of day, so the load time of calls loaded the same day stands in for it.
     """
-    inputs = Inputs(spark, data_dir)
-    return call_timing.learned_call_windows(
-        call_timing.calls_timed_by_loading(inputs.events, run_date),
-        inputs.crm,
-        snapshots.active_leads(inputs.snapshots, run_date),
-    )
+    return build_call_windows(Inputs(spark, data_dir), run_date)
 
 
 def _published_snapshot(inputs: Inputs, run_dates: RunDates) -> DataFrame:

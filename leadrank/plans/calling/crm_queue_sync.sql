@@ -11,7 +11,8 @@ wanted AS (
 )
 SELECT
     lead_id,
-    CASE WHEN lead_id IN (SELECT lead_id FROM queued) THEN 'UPDATE' ELSE 'INSERT' END AS change_type,
+    CASE WHEN lead_id IN (SELECT lead_id FROM queued) THEN 'UPDATE' ELSE 'INSERT' END
+        AS change_type,
     * EXCLUDE (lead_id)
 FROM (FROM wanted EXCEPT FROM queued)
 UNION ALL

@@ -1,6 +1,9 @@
 -- uses: scored_leads
 WITH queued AS (
-    SELECT 'SCORE' AS call_order, converted, row_number() OVER (ORDER BY score DESC, lead_id) AS turn
+    SELECT
+        'SCORE' AS call_order,
+        converted,
+        row_number() OVER (ORDER BY score DESC, lead_id) AS turn
     FROM scored_leads
     UNION ALL
     SELECT 'QUEUE', converted, row_number() OVER (ORDER BY last_contact_date NULLS FIRST, lead_id)

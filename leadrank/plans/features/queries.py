@@ -13,7 +13,7 @@ from leadrank.operators import attributes, profiling, rfm, sketches, vocabulary
 from leadrank.plans.common import RUN_DATE
 from leadrank.sources.inputs import Inputs
 from leadrank.sources.outputs import Outputs
-from leadrank.sources.scratch import scratch_folder
+from leadrank.sources.scratch import as_scratch_table, scratch_folder
 
 
 def rfm_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -80,10 +80,8 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_vocabulary_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled leads encoded with a saved training vocabulary, and their unseen values."""
-    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "vocabulary")
-    fitted = category_vocabulary(spark, data_dir)
-    fitted.write.parquet(path)
-    saved = spark.read.schema(fitted.schema).parquet(path)
+    inputs = Inputs(spark, data_dir)
+    saved = as_scratch_table(category_vocabulary(spark, data_dir), "vocabulary")
     batch = inputs.leads.where(F.col(LABEL).isNull())
     return vocabulary.vocabulary_flags(batch, inputs.products, inputs.crm, saved)
 
@@ -96,7 +94,7 @@ def feature_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Estimated percentiles of every feature, to judge bin edges and clipping limits by."""
+    """Estimated percentiles of every feature, for choosing bin edges and clipping limits."""
     matrix = features.build_matrix(Inputs(spark, data_dir), run_date)
     return sketches.approx_feature_quantiles(matrix)
 

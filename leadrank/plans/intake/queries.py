@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadrank.jobs import intake
@@ -28,7 +28,7 @@ LEAD_KEYED_TABLES = (
 
 
 def lead_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lead CSV line's verdict and typed values, read from the two tables it was split into."""
+    """Every lead CSV line's verdict and typed values, read back from where it was stored."""
     lines = Inputs(spark, data_dir).csv_lines
     accepted, malformed = intake.ingest_lead_lines(lines, scratch_folder(spark, "lead-lines"))
     typed = accepted.select(
@@ -55,15 +55,11 @@ def daily_activity_merge(
     rest. The next day's is delivered twice, as a retried job would, and counts once.
     """
     events, table = Inputs(spark, data_dir).events, intake.activity_table(Outputs.in_scratch(spark))
-
-    def loaded_before(days_on: int) -> Column:
-        return F.col("loaded_at") < F.lit(run_date + timedelta(days_on)).cast("timestamp_ntz")
-
     increments = {
-        "history": loaded_before(0),
-        "run date": ~loaded_before(0) & loaded_before(1),
-        "next day": ~loaded_before(1) & loaded_before(2),
-        "later": ~loaded_before(2),
+        "history": intake.loaded_before(run_date),
+        "run date": intake.loaded_on(run_date),
+        "next day": intake.loaded_on(run_date + timedelta(1)),
+        "later": ~intake.loaded_before(run_date + timedelta(2)),
     }
     for name in ("history", "run date", "next day", "next day", "later"):
         intake.merge_events(table, events.where(increments[name]), name)

@@ -6,29 +6,21 @@ Every replay arrives out of order, in several batches, with a stop and a restart
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadrank.operators.behavior_snapshot import snapshot_columns
-from leadrank.operators.staging import STAGED_COLUMNS, STAGED_SCHEMA
+from leadrank.jobs import streams
 from leadrank.plans.common import RUN_DATE
 from leadrank.sources.inputs import Inputs
-from leadrank.sources.keyed_table import lead_bucket
-from leadrank.sources.outputs import BEHAVIOR_SNAPSHOT, STAGED_SCORES, Outputs
-from leadrank.streaming import events, scores
+from leadrank.sources.outputs import Outputs
 from leadrank.streaming.arrivals import replay
-
-EVENTS, PREDICTIONS = "lead_events", "raw_predictions"
+from leadrank.streaming.events import MIN_SURGE_ENGAGEMENTS
 
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, leads and late arrivals per date, in the table that the stream has landed."""
-    outputs = Outputs.in_scratch(spark)
-    job = partial(events.land_events, path=outputs.path(f"{EVENTS}.parquet"))
-    replay(Inputs(spark, data_dir), [EVENTS], job)
-    landed = Inputs(spark, outputs.folder).events
+    landed = replay(Inputs(spark, data_dir), streams.event_landing(Outputs.in_scratch(spark)))
     return landed.groupBy("event_date").agg(
         F.count("*").alias("n_events"),
         F.count_distinct("lead_id").alias("n_leads"),
@@ -40,61 +32,35 @@ def stream_behavior_snapshot(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The behaviour snapshot, kept current batch by batch as events arrive."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs.in_scratch(spark)
-    published = outputs.dated(BEHAVIOR_SNAPSHOT)
-    job = partial(
-        events.maintain_behavior_snapshot,
-        snapshots=inputs.snapshots,
-        run_date=run_date,
-        tallies=outputs.keyed("behavior_tallies", lead_bucket()),
-        published=published,
-    )
-    replay(inputs, [EVENTS], job)
-    return published.read(run_date).select(*snapshot_columns())
+    inputs = Inputs(spark, data_dir)
+    return replay(inputs, streams.behavior_snapshot(inputs, Outputs.in_scratch(spark), run_date))
 
 
 def stream_engagement_surges(
-    spark: SparkSession, data_dir: str, min_engagements: int = events.MIN_SURGE_ENGAGEMENTS
+    spark: SparkSession, data_dir: str, min_engagements: int = MIN_SURGE_ENGAGEMENTS
 ) -> DataFrame:
     """The leads that are heating up: each sliding week with enough engagements."""
-    surges = Outputs.in_scratch(spark).keyed("surges", F.trunc("window_end", "month"))
-    job = partial(events.flag_engagement_surges, surges=surges, min_engagements=min_engagements)
-    replay(Inputs(spark, data_dir), [EVENTS], job)
-    return surges.read()
+    job = streams.engagement_surges(Outputs.in_scratch(spark), min_engagements)
+    return replay(Inputs(spark, data_dir), job)
 
 
 def stream_hot_lead_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each HOT score was followed by a call within a day, from two streams."""
-    matches = Outputs.in_scratch(spark).keyed("hot_lead_calls", F.col("score_date"))
-    job = partial(events.match_hot_lead_calls, matches=matches)
-    replay(Inputs(spark, data_dir), [PREDICTIONS, EVENTS], job)
-    return matches.read()
+    return replay(Inputs(spark, data_dir), streams.hot_lead_calls(Outputs.in_scratch(spark)))
 
 
 def stream_staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid prediction of every date, from the table that the stream has appended to."""
-    path = Outputs.in_scratch(spark).path(STAGED_SCORES)
-    replay(Inputs(spark, data_dir), [PREDICTIONS], partial(scores.append_staged_scores, path=path))
-    return spark.read.schema(STAGED_SCHEMA).parquet(path).select(*STAGED_COLUMNS)
+    return replay(Inputs(spark, data_dir), streams.staged_scores(Outputs.in_scratch(spark)))
 
 
 def stream_latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's newest score and tier, kept current as predictions arrive."""
-    latest = Outputs.in_scratch(spark).keyed("latest_scores", lead_bucket())
-    job = partial(scores.maintain_latest_scores, latest=latest)
-    replay(Inputs(spark, data_dir), [PREDICTIONS], job)
-    return latest.read().select(*STAGED_COLUMNS)
+    job = streams.latest_scores(Outputs.in_scratch(spark))
+    return replay(Inputs(spark, data_dir), job).drop("scored_at")
 
 
 def stream_customer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tax id's best lead of every day, kept current as predictions arrive."""
     inputs = Inputs(spark, data_dir)
-    winners = Outputs.in_scratch(spark).keyed("customer_winners", F.col("score_date"))
-    job = partial(
-        scores.maintain_customer_winners,
-        snapshots=inputs.snapshots,
-        customers=inputs.customers,
-        winners=winners,
-    )
-    replay(inputs, [PREDICTIONS], job)
-    return winners.read()
+    return replay(inputs, streams.customer_winners(inputs, Outputs.in_scratch(spark)))

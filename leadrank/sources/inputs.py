@@ -28,7 +28,8 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         if self.input_format == "catalog":
             found = self.spark.table(f"{self.location}.{name}")
-            return found.to(_declared(name, found.columns))
+            wanted = [column for column in INPUT_SCHEMAS[name].names if column in found.columns]
+            return found.to(_declared(name, wanted))
         path = f"{self.location}/{name}.{self.input_format}"
         if self.input_format == "csv":
             header = self.spark.read.csv(path, header=True).columns
@@ -61,7 +62,7 @@ class Inputs:
 
     @property
     def predictions(self) -> DataFrame:
-        return self.table("raw_predictions")
+        return across_all_cores(self.table("raw_predictions"))
 
     @property
     def arguments(self) -> DataFrame:
@@ -72,6 +73,16 @@ class Inputs:
         return self.table("lead_csv_lines")
 
 
+def across_all_cores(scan: DataFrame) -> DataFrame:
+    """Redistribute a scan that would leave most cores idle during costly work per row.
+
+    Spark sizes scan tasks by compressed bytes, and text compresses very well. A table large
+    enough to occupy the cluster is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+
+
 def _declared(table: str, columns: list[str]) -> StructType:
     """Declared types for the columns that a source has, in its order; others are read as text.
 

@@ -36,3 +36,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, for plans that read them several times."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a fresh Parquet table in shared storage and read them back.
+
+    A checkpoint keeps the size estimate of the plan behind it, while a table has its true size.
+    Loops with joins need that, as estimates multiply at every turn until planning stalls.
+    """
+    return write_and_reopen(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

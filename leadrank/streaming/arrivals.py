@@ -1,8 +1,9 @@
-"""Streams of arriving files, and replaying stored tables as such streams."""
+"""Running a streaming job on arriving files, or on a replay of stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,52 +11,70 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leadrank.concurrency import run_each
 from leadrank.sources.folder import Folder
-from leadrank.sources.inputs import Inputs
+from leadrank.sources.inputs import Inputs, across_all_cores
 from leadrank.sources.schemas import INPUT_SCHEMAS
 from leadrank.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A streaming job that is wired to its storage.
+
+    Attributes:
+        tables: The input tables that arrive as streams.
+        writer: Takes one stream per table and a ``checkpoint`` folder.
+        stored: Reads what the job has stored so far.
+    """
+
+    tables: tuple[str, ...]
+    writer: Callable[..., DataStreamWriter]
+    stored: Callable[[], DataFrame]
+
+
 def arriving(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, with an input table's schema."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     return reader.option("recursiveFileLookup", True).parquet(folder)
 
 
-def replay(
-    inputs: Inputs,
-    tables: Sequence[str],
-    job: Callable[..., DataStreamWriter],
-    batches: int = REPLAY_BATCHES,
+def follow(
+    spark: SparkSession, job: StreamJob, landing: str, checkpoint: str, every: str | None = None
 ) -> None:
-    """Feed whole stored tables through a streaming job, to backfill or rehearse it.
+    """Run a job on the files under ``<landing>/<table>`` that its checkpoint has not seen.
+
+    It returns once it has caught up, unless ``every`` gives an interval such as "5 minutes".
+    """
+    streams = [arriving(spark, table, f"{landing}/{table}") for table in job.tables]
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = job.writer(*streams, checkpoint=checkpoint).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def replay(inputs: Inputs, job: StreamJob, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Feed whole stored tables through a job, to backfill or rehearse it; return what it stored.
 
-    ``job`` gets one stream per table and a ``checkpoint`` folder. Rows arrive unchanged but in no
-    time order, spread over ``batches`` batches. The job stops whenever it has caught up, and is
-    restarted from its checkpoint for the next batch.
+    Rows arrive unchanged but in no time order, spread over ``batches`` batches. The job stops
+    whenever it has caught up, and is restarted from its checkpoint for the next batch.
     """
     spark = inputs.spark
     folder = Folder(spark, scratch_folder(spark, "replay"))
 
     def split(table: str) -> None:
-        rows = inputs.table(table)
+        rows = across_all_cores(inputs.table(table))
         dealt = rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
         dealt.write.parquet(folder / f"waiting/{table}", partitionBy="batch")
         for number in range(batches):
             if not folder.exists(f"waiting/{table}/batch={number}"):
                 rows.limit(0).write.parquet(folder / f"waiting/{table}/batch={number}")
 
-    def deliver(number: int) -> None:
-        for table in tables:
-            folder.rename(f"waiting/{table}/batch={number}", f"arrived/{table}/{number}")
-
-    run_each(spark, split, tables)
+    run_each(spark, split, job.tables)
     for number in range(batches):
-        deliver(number)
-        streams = [arriving(spark, table, folder / f"arrived/{table}") for table in tables]
-        query = job(*streams, checkpoint=folder / "checkpoint").trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        for table in job.tables:
+            folder.rename(f"waiting/{table}/batch={number}", f"arrived/{table}/{number}")
+        follow(spark, job, folder / "arrived", folder / "checkpoint")
+    return job.stored()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from leadrank.domain import DateRange
 from leadrank.operators.dedup import TAX_ID_DAY, best_per_tax_id, customer_winners
 from leadrank.operators.staging import latest_scores, stage_scores, valid_predictions
+from leadrank.sources.inputs import Inputs
 from leadrank.sources.keyed_table import Delivery, KeyedTable
 from leadrank.sources.scratch import materialize
 from leadrank.streaming.sinks import append_by_date, each_batch
@@ -44,20 +45,20 @@ def maintain_latest_scores(
 
 
 def maintain_customer_winners(
-    predictions: DataFrame,
-    snapshots: DataFrame,
-    customers: DataFrame,
-    winners: KeyedTable,
-    checkpoint: str,
+    predictions: DataFrame, inputs: Inputs, winners: KeyedTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Keep the best lead of each date and tax id."""
+    """Keep the best lead of each date and tax id.
+
+    Snapshots and customers are opened anew for every batch, so a long-running stream sees each
+    day's snapshot once it is there.
+    """
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         staged = materialize(batch)
         first, last = staged.agg(F.min("score_date"), F.max("score_date")).first()
         # The batch's dates limit the snapshots that are read; an empty batch matches none anyway.
         dates = DateRange(first, last) if first else None
-        best = customer_winners(staged, snapshots, customers, dates)
+        best = customer_winners(staged, inputs.snapshots, inputs.customers, dates)
         winners.upsert(best.select(*WINNER_COLUMNS), best_per_tax_id, delivery)
 
     return each_batch(stage_scores(predictions), store, checkpoint)

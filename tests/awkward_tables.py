@@ -18,8 +18,10 @@ STRAY_TEXT = [None, "", " ", 'a,"b"\\', "x\r\ny", "ÇÃO", "\\N"]
 EVENT_TYPES = (
     "CALL_ANSWERED CALL_MISSED QUOTE_VIEWED PROPOSAL_SENT EMAIL_OPENED EMAIL_CLICKED PORTAL_LOGIN"
 )
+CHANNELS = "PHONE EMAIL PORTAL WHATSAPP SMS"
 PRODUCTS = "AUTO BUSINESS HEALTH HOME LIFE TRAVEL PET"
 STATUSES = "NEW NEW CONTACTED QUOTED NEGOTIATING QUOTED DISQUALIFIED CONVERTED OPTED_OUT"
+CLOCKS = ["T06:00:00Z", " 06:00:00", "T23:30:00-03:00", "T00:30:00.25+0200", " 00:00:00"]
 SCORES = [-0.02, -0.01, 0, 0.1, 0.18, 0.3, 0.42, 0.5000005, 0.5000015, 0.7, 1, 1.01, 1.02]
 ODD_SCORES = ["0.5", "5e-1", " 0.5", "0,5", "NaN", None, [0.5], True]
 BROKEN_DOCUMENTS = [None, "", "{", "[]", "7", "null", "{}", document("L001", 0.9) + " x"]
@@ -48,11 +50,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         age = pick([dice.randint(-2, 12), dice.randint(-2, 110), 7, 8, 30, 31, 90, 91])
         loaded = days_ago(age - pick([0, 0, 0, 1, 5, 95]))
         loaded_at = datetime.combine(loaded, time(pick([0, 9, 15, 23]), 0, 0, pick([0, 123456])))
-        day = pick([days_ago(age - age % 5 if 40 < age < 85 else age)] * 20 + [None, days_ago(-365)])
-        return some_lead(), day, code(EVENT_TYPES), code("PHONE EMAIL PORTAL WHATSAPP SMS"), loaded_at
+        day = pick([days_ago(age)] * 20 + [None, days_ago(-365)])
+        return some_lead(), day, code(EVENT_TYPES), code(CHANNELS), loaded_at
 
     def prediction(age: int) -> tuple:
-        clock = pick(["T06:00:00Z", " 06:00:00", "T23:30:00-03:00", "T00:30:00.25+0200", " 00:00:00"])
+        clock = pick(CLOCKS)
         stamp = pick([f"{days_ago(age)}{clock}"] * 20 + ["30/01/2024", "2024-02-30T06:00:00Z"])
         score = pick([dominated(0.7, SCORES)] * 6 + [round(dice.random(), 3), pick(ODD_SCORES)])
         version = pick(["m1", "m1", "m2", "m2", "é", "{m}", 12, None, {"name": "m1"}])

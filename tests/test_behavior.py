@@ -44,8 +44,8 @@ def test_history_counts_future_events_and_looks_back_without_limit(events):
 
 
 def test_the_snapshot_sees_only_the_last_ninety_days(spark, events):
-    snapshots = table(spark, "dim_leads", [(lead, 1, "NEW", days_ago(1)) for lead in ("a", "passive")])
-    snapshot = by_lead(behavior_snapshot(events, snapshots, TODAY))
+    open_leads = [(lead, 1, "NEW", days_ago(1)) for lead in ("a", "passive")]
+    snapshot = by_lead(behavior_snapshot(events, table(spark, "dim_leads", open_leads), TODAY))
     assert per_window(snapshot["a"], "n_events") == [1, 3, 4]
     assert per_window(snapshot["a"], "channel_diversity") == [1, 1, 2]
     assert snapshot["a"][-3:] == (0.5, 7, 6 + 5 + 8 + 3)
@@ -80,7 +80,8 @@ def test_nothing_dated_or_loaded_after_a_conversion_leaks_in(spark):
         table(spark, "lead_events", [call(7, 5), call(6, 4), call(4, 4)]),
         TODAY,
     ).first()
-    assert (row.anchor_date, row.w7d_n_events, row.days_since_last_engagement) == (days_ago(5), 1, 2)
+    assert row.anchor_date == days_ago(5)
+    assert (row.w7d_n_events, row.days_since_last_engagement) == (1, 2)
 
 
 def test_a_missing_day_ends_a_period(spark):

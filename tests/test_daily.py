@@ -4,15 +4,16 @@ from pathlib import Path
 import pytest
 
 from leadrank import cli
+from leadrank.jobs import intake, streams
 from leadrank.jobs.daily import run_daily
 from leadrank.operators.call_list import CALL_LIST_COLUMNS
 from leadrank.plans.catalog import named_queries
 from leadrank.sources.outputs import BEHAVIOR_SNAPSHOT, CALL_LIST, Outputs
-from tests.support import TODAY, assert_same_rows, days_ago, run_sql
+from tests.support import TODAY, assert_same_rows, by_lead, days_ago, document, run_sql, table
 
 
-def files_of(folder, table):
-    return set(Path(folder, table).rglob("*.parquet"))
+def files_of(folder, name):
+    return set(Path(folder, name).rglob("*.parquet"))
 
 
 def run_command(*words):
@@ -78,7 +79,33 @@ def test_feature_tables_can_be_backfilled(spark, sample_dir, tmp_path):
 def test_queries_can_be_listed_and_run_for_other_dates(spark, sample_dir, tmp_path, capsys):
     run_command("queries")
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
-    dates = ["--date", days_ago(3), "--days", 2]
-    run_command("query", "scoring_coverage", "--input", sample_dir, *dates, "--save", tmp_path / "q")
+    source = ["--input", sample_dir, "--date", days_ago(3), "--days", 2]
+    run_command("query", "scoring_coverage", *source, "--save", tmp_path / "q")
     saved = spark.read.parquet(f"{tmp_path}/q").select("score_date")
     assert_same_rows(saved, [(days_ago(4),), (days_ago(3),)])
+
+
+def test_learnt_call_windows_can_replace_the_rule(spark, sample_dir, tmp_path):
+    outputs = run_daily(spark, sample_dir, str(tmp_path), TODAY, learn_call_windows=True)
+    listed = by_lead(outputs.dated(CALL_LIST).read())
+    learnt = by_lead(named_queries()["call_window_model"](spark, sample_dir))
+    assert len(listed) == len(run_sql(sample_dir, "call_list")[1])
+    for lead in listed.keys() & learnt.keys():
+        assert listed[lead].suggested_call_window == learnt[lead].suggested_call_window
+
+
+def test_a_stream_picks_up_the_files_that_arrived_since_its_last_run(spark, empty_dir, tmp_path):
+    places = ["--input", empty_dir, "--output", tmp_path, "--landing", tmp_path]
+    for lead in "ab":
+        arrived = table(spark, "raw_predictions", [(document(lead, 0.5),)])
+        arrived.write.parquet(f"{tmp_path}/raw_predictions/{lead}")
+        run_command("stream", "staged-scores", *places)
+    stored = streams.staged_scores(Outputs(spark, str(tmp_path))).stored()
+    assert set(by_lead(stored)) == {"a", "b"}
+
+
+def test_lead_files_can_be_applied_again(spark, sample_dir, tmp_path):
+    for _ in range(2):
+        run_command("upsert-leads", "--input", sample_dir, "--output", tmp_path)
+    stored = intake.lead_table(Outputs(spark, str(tmp_path))).read()
+    assert_same_rows(stored, run_sql(sample_dir, "lead_csv_upsert")[1])

@@ -66,7 +66,7 @@ def test_age_groups_and_income_bands(spark):
 
 
 def test_products_count_once_and_also_without_a_flag(spark):
-    rows = [("a", "AUTO", 1), ("a", "AUTO", 1), ("a", "AUTO", 0), ("a", "auto", 1), ("b", "LIFE", 2)]
+    rows = [("a", "AUTO", 1)] * 2 + [("a", "AUTO", 0), ("a", "auto", 1), ("b", "LIFE", 2)]
     flagged = Vocabulary(products=("AUTO", "LIFE"))
     features = product_features(table(spark, "lead_products", rows), flagged)
     assert_same_rows(features, [("a", 1.0, 0.0, 2.0)])

@@ -38,15 +38,15 @@ def test_groups_equal_a_flood_fill(spark, awkward_dir):
 
 
 def test_a_long_chain_and_a_hub_each_become_one_group(spread_out):
-    chain = random.Random(1).sample(range(1, 200), 120)
-    snapshots = [(f"chain {n}", customer) for n in range(119) for customer in chain[n : n + 2]]
-    snapshots += [(f"spoke {n}", customer) for n in range(200, 260) for customer in (n, 230)]
-    customers = [(customer, f"{customer:03d}") for customer in range(1, 260)]
+    chain = random.Random(1).sample(range(1, 2000), 1500)
+    snapshots = [(f"chain {n}", customer) for n in range(1499) for customer in chain[n : n + 2]]
+    snapshots += [(f"spoke {n}", customer) for n in range(2000, 2800) for customer in (n, 2500)]
+    customers = [(customer, f"{customer:04d}") for customer in range(1, 2800)]
     groups = identity_groups(
         table(spread_out, "dim_leads", snapshots), table(spread_out, "dim_customers", customers)
     ).collect()
     assert_same_rows(groups, flood_fill(snapshots, customers))
-    assert {row.group_id for row in groups} == {"chain 0", "spoke 200"}
+    assert {row.group_id for row in groups} == {"chain 0", "spoke 2000"}
 
 
 def test_no_leads_give_no_groups(spark, empty_dir):

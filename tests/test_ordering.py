@@ -37,7 +37,8 @@ def test_running_totals_equal_a_window(skewed, by):
     expected = skewed.select(
         "*", F.sum("amount").over(group.orderBy(*best_first())), F.sum("amount").over(group)
     )
-    assert_same_rows(running_totals(skewed, best_first(), {"amount": F.col("amount")}, by), expected)
+    totals = running_totals(skewed, best_first(), {"amount": F.col("amount")}, by)
+    assert_same_rows(totals, expected)
 
 
 def test_rank_equals_a_window_when_a_tie_spans_tasks(skewed):
@@ -70,7 +71,7 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
 def test_salted_lookup_equals_a_null_safe_join(spread_out, skewed, how):
     names = frame(spread_out, team=[0, 7, None], name=["big", "small", "none"])
     plain = skewed.join(names, skewed.team.eqNullSafe(names.team), how).drop(names.team)
-    salted = salted_lookup(skewed, names, ["team"], "id", how)
+    salted = salted_lookup(skewed, names, ["team"], ["id"], how)
     assert_same_rows(salted, plain)
     assert largest_task(salted) < ROWS / 3
 

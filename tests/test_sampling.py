@@ -19,7 +19,8 @@ def validation_ids(rows):
 
 def test_each_class_is_split_and_dealt_exactly(leads):
     rows = stratify(leads).collect()
-    assert Counter(row.converted for row in rows if row.split_name == "validation") == {0: 201, 1: 9}
+    set_aside = Counter(row.converted for row in rows if row.split_name == "validation")
+    assert set_aside == {0: 201, 1: 9}
     sizes = Counter((row.converted, row.fold) for row in rows)
     assert [sizes[0, fold] for fold in range(5)] == [201, 201, 201, 200, 200]
     assert [sizes[1, fold] for fold in range(5)] == [10, 10, 9, 9, 9]

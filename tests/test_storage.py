@@ -1,5 +1,4 @@
 import math
-from datetime import datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -170,7 +169,7 @@ def test_csv_files_give_back_every_value(spread_out, tmp_path):
         first=HARD_TEXT,
         amount=([None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324] * count)[:count],
         last=HARD_TEXT,
-    ).withColumn("at", F.lit(datetime(2018, 11, 4, 0, 30, 0, 123456).isoformat()).cast("timestamp_ntz"))
+    ).withColumn("at", F.lit("2018-11-04 00:30:00.123456").cast("timestamp_ntz"))
     write_csv(rows, f"{tmp_path}/rows", rows_per_file=4)
     assert_same_rows(read_csv(spread_out, f"{tmp_path}/rows", rows.schema), rows)
 

@@ -39,10 +39,9 @@ def test_a_batch_that_fails_after_being_tallied_is_not_counted_twice(spark, tmp_
     def run(rows, kind=DatedTable):
         published = kind(spark, f"{tmp_path}/snapshot")
         tallies = KeyedTable(spark, f"{tmp_path}/tallies", lead_bucket())
+        stream, state = arrive("lead_events", rows), f"{tmp_path}/state"
         catch_up(
-            events.maintain_behavior_snapshot(
-                arrive("lead_events", rows), snapshots, TODAY, tallies, published, f"{tmp_path}/state"
-            )
+            events.maintain_behavior_snapshot(stream, snapshots, TODAY, tallies, published, state)
         )
         return {lead: row.w7d_n_events for lead, row in by_lead(published.read()).items()}
 
@@ -95,7 +94,9 @@ def test_calls_are_matched_whichever_side_arrives_first(spark, tmp_path, arrive)
 
 
 @pytest.mark.parametrize(("max_delay_days", "flagged"), [(None, {"new", "old"}), (30, {"new"})])
-def test_late_engagements_count_unless_a_delay_is_set(spark, tmp_path, arrive, max_delay_days, flagged):
+def test_late_engagements_count_unless_a_delay_is_set(
+    spark, tmp_path, arrive, max_delay_days, flagged
+):
     surges = KeyedTable(spark, f"{tmp_path}/surges", lead_bucket())
     for lead, age in [("new", 0), ("old", 200)]:
         stream = arrive("lead_events", [(lead, days_ago(age), "QUOTE_VIEWED")] * 2)
