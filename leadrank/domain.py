@@ -15,6 +15,15 @@ EMAIL_OPENED = "EMAIL_OPENED"
 EMAIL_CLICKED = "EMAIL_CLICKED"
 PORTAL_LOGIN = "PORTAL_LOGIN"
 
+EVENT_TYPES = (
+    CALL_ANSWERED,
+    CALL_MISSED,
+    QUOTE_VIEWED,
+    PROPOSAL_SENT,
+    EMAIL_OPENED,
+    EMAIL_CLICKED,
+    PORTAL_LOGIN,
+)
 CALL_EVENTS = (CALL_ANSWERED, CALL_MISSED)
 ENGAGEMENT_EVENTS = (CALL_ANSWERED, QUOTE_VIEWED, EMAIL_CLICKED, PORTAL_LOGIN)
 

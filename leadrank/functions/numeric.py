@@ -24,6 +24,10 @@ def clip(value: Column, low: float, high: float | None = None) -> Column:
     return clipped.otherwise(value)
 
 
+def logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value paired with the first true condition, null if there is none."""
     first, *others = cases

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadrank.domain import EVENT_TYPES
 from leadrank.functions.numeric import recode
 
 # The channels that carry nearly all events. They share one row per lead, as bits of a mask;
@@ -39,8 +40,13 @@ def with_channel_bits(events: DataFrame) -> DataFrame:
 
 
 def collapse_repeats(events: DataFrame) -> DataFrame:
-    """One row per distinct event, which bounds a lead's rows by the calendar and the codes."""
-    return events.groupBy(*events.columns).agg(F.count("*").alias(REPEATS))
+    """One row per distinct event, all unknown types being one.
+
+    That bounds the rows of one lead and channel by the calendar, however many events it has.
+    """
+    event_type = F.col("event_type")
+    typed = events.withColumn("event_type", F.when(event_type.isin(*EVENT_TYPES), event_type))
+    return typed.groupBy(*events.columns).agg(F.count("*").alias(REPEATS))
 
 
 @dataclass(frozen=True)

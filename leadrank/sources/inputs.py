@@ -32,8 +32,7 @@ class Inputs:
             return found.to(_declared(name, wanted))
         path = f"{self.location}/{name}.{self.input_format}"
         if self.input_format == "csv":
-            header = self.spark.read.csv(path, header=True).columns
-            return read_csv(self.spark, path, _declared(name, header))
+            return read_extract(self.spark, path, name)
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
     @property
@@ -73,6 +72,12 @@ class Inputs:
         return self.table("lead_csv_lines")
 
 
+def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a CSV extract of an input table from any path, with the columns its header names."""
+    header = spark.read.csv(path, header=True).columns
+    return read_csv(spark, path, _declared(table, header))
+
+
 def across_all_cores(scan: DataFrame) -> DataFrame:
     """Redistribute a scan that would leave most cores idle during costly work per row.
 

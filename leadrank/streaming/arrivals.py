@@ -73,8 +73,10 @@ def replay(inputs: Inputs, job: StreamJob, batches: int = REPLAY_BATCHES) -> Dat
                 rows.limit(0).write.parquet(folder / f"waiting/{table}/batch={number}")
 
     run_each(spark, split, job.tables)
+    folder.claim("arrived")
     for number in range(batches):
         for table in job.tables:
             folder.rename(f"waiting/{table}/batch={number}", f"arrived/{table}/{number}")
         follow(spark, job, folder / "arrived", folder / "checkpoint")
+    folder.remove_if_claimed("arrived")
     return job.stored()
