@@ -16,7 +16,11 @@ ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def read_number(text: Column) -> Column:
@@ -40,11 +44,14 @@ def read_json_object(text: Column, fields: Sequence[str]) -> Column:
     """
     envelope = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
     item = ", ".join(f"{field}: string" for field in fields)
-    parsed = F.from_json(envelope, f"items array<struct<{item}>>, complete boolean", STRICT_JSON)
+    schema = f"items array<struct<{item}>>, complete boolean, corrupt string"
+    parsed = F.from_json(envelope, schema, STRICT_JSON)
 
     def only_item(found: Column) -> Column:
-        return F.when(found["complete"] & (F.size(found["items"]) == 1), found["items"][0])
+        intact = found["complete"] & found["corrupt"].isNull()
+        return F.when(intact & (F.size(found["items"]) == 1), found["items"][0])
 
+    # Mapping over a one-element array names the parsed value, so that it is computed once.
     return F.transform(F.array(parsed), only_item)[0]
 
 

@@ -67,6 +67,24 @@ def test_each_document_gets_the_first_outcome_that_applies(spark):
     assert_same_rows(parsed.select("prediction", "outcome"), expected)
 
 
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+def test_a_damaged_document_is_json_only_if_a_strict_parser_agrees(spark):
+    damaged = {
+        GOOD[:cut] + stray + ending
+        for cut in range(len(GOOD) + 1)
+        for stray in ["", "NaN", *'"\\\t,:{}[] 0.e']
+        for ending in (GOOD[cut:], GOOD[cut + 1 :], "}", "")
+    }
+    parsed = parse_predictions(predictions(spark, damaged)).where("outcome <> 'NOT_JSON'")
+    assert {row.prediction for row in parsed.collect()} == set(filter(is_json_object, damaged))
+
+
 def test_rejected_documents_are_kept_unchanged(spark, tmp_path):
     judged = [(outcome, text) for outcome, texts in OUTCOMES.items() for text in texts]
     quarantine_rejects(predictions(spark, [text for _, text in judged]), f"{tmp_path}/rejects")
