@@ -19,7 +19,7 @@ from leadrank.operators.vocabulary import MAIN_CODES
 from leadrank.plans.catalog import named_queries
 from leadrank.session import build_session
 from leadrank.sources.dated_table import NotPublished
-from leadrank.sources.inputs import INPUT_FORMATS, Inputs
+from leadrank.sources.inputs import INPUT_FORMATS, CheckedInputs, Inputs
 from leadrank.sources.outputs import CALL_LIST, Outputs
 from leadrank.streaming.arrivals import follow
 
@@ -143,7 +143,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _inputs(spark: SparkSession, options: Namespace) -> Inputs:
-    return Inputs(spark, options.input, options.input_format)
+    return CheckedInputs(spark, options.input, options.input_format)
 
 
 def _outputs(spark: SparkSession, options: Namespace) -> Outputs:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadrank.sources.schemas import INPUT_SCHEMAS
+from leadrank.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS
 from leadrank.sources.text_files import read_csv
 
 INPUT_FORMATS = ("parquet", "csv", "catalog")
 
 
 class Inputs:
-    """Lazy, schema-checked access to the input tables.
+    """Lazy access to the input tables, with their declared types.
 
     ``location`` is a folder holding ``<table>.parquet`` or ``<table>.csv``, each a file or a
     folder of files, or the name of a database when ``input_format`` is ``catalog``.
@@ -30,10 +30,12 @@ class Inputs:
             found = self.spark.table(f"{self.location}.{name}")
             wanted = [column for column in INPUT_SCHEMAS[name].names if column in found.columns]
             return found.to(_declared(name, wanted))
-        path = f"{self.location}/{name}.{self.input_format}"
         if self.input_format == "csv":
-            return read_extract(self.spark, path, name)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+            return read_extract(self.spark, self.path(name), name)
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}.{self.input_format}"
 
     @property
     def leads(self) -> DataFrame:
@@ -72,6 +74,21 @@ class Inputs:
         return self.table("lead_csv_lines")
 
 
+class CheckedInputs(Inputs):
+    """Inputs for jobs that publish. They refuse a table that lacks a column.
+
+    Parquet reads an absent column as nulls, so a renamed one would silently empty a feature.
+    """
+
+    def table(self, name: str) -> DataFrame:
+        if self.input_format == "parquet":
+            stored = self.spark.read.parquet(self.path(name)).columns
+            absent = set(INPUT_SCHEMAS[name].names) - set(stored) - OPTIONAL_COLUMNS
+            if absent:
+                raise ValueError(f"{self.path(name)} lacks the columns {sorted(absent)}")
+        return super().table(name)
+
+
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV extract of an input table from any path, with the columns its header names."""
     header = spark.read.csv(path, header=True).columns

@@ -67,3 +67,6 @@ INPUT_SCHEMAS = {
     ),
     "lead_csv_lines": _schema(line_id=LongType, file_name=StringType, line_text=StringType),
 }
+
+# Scoring needs no label, and only the incremental jobs need to know when an event was loaded.
+OPTIONAL_COLUMNS = frozenset({"converted", "loaded_at"})

@@ -33,6 +33,14 @@ def test_a_stopped_run_continues_and_a_finished_one_starts_afresh(spark, sample_
     assert_same_rows(outputs.dated(CALL_LIST).read(), run_sql(sample_dir, "call_list")[1])
 
 
+def test_a_renamed_input_column_stops_the_run_before_it_publishes(spark, tmp_path):
+    events = table(spark, "lead_events", [("a", TODAY)]).withColumnRenamed("event_type", "kind")
+    events.write.parquet(f"{tmp_path}/lead_events.parquet")
+    with pytest.raises(ValueError, match="lacks the columns.*event_type"):
+        run_daily(spark, str(tmp_path), str(tmp_path), TODAY)
+    assert not files_of(tmp_path, BEHAVIOR_SNAPSHOT)
+
+
 def test_an_unknown_step_is_refused(spark, sample_dir, tmp_path):
     with pytest.raises(ValueError, match="the steps are"):
         run_daily(spark, sample_dir, str(tmp_path), TODAY, stop_after="lunch")
