@@ -136,7 +136,7 @@ def _collect_sets(settings: JoinSettings, classes: np.ndarray, found: np.ndarray
     owner, tokens = found[:, np.argsort(found[0], kind="stable")]
     starts, stops = (np.searchsorted(owner, classes[0], side) for side in ("left", "right"))
     linkable = settings.suffices(stops - starts, classes[1])
-    sets = [np.sort(tokens[start:stop]) for start, stop in zip(starts[linkable], stops[linkable])]
+    sets = [np.unique(tokens[start:stop]) for start, stop in zip(starts[linkable], stops[linkable])]
     return pa.record_batch(
         {
             **dict(zip(("doc_id", "size", "copies"), classes[:, linkable])),
