@@ -22,32 +22,37 @@ MAX_RECORDS_PER_ROW = 1000
 
 
 def assemble_captures(records: DataFrame, max_records: int = MAX_RECORDS_PER_ROW) -> DataFrame:
-    """One nested row per capture: ``capture_id``, ``response``, ``requests``, ``metadata``, ``others``.
+    """One nested row per capture, with its ``response``, ``requests``, ``metadata`` and ``others``.
 
     ``records`` needs ``record_id``, ``record_type`` and ``concurrent_to``. All its columns, under
     any name, are nested, so drop a payload that is not wanted first. Every response, revisit or
-    resource is the ``response`` of a capture with its id. Any other record joins the capture that
-    the fewest links lead to, the smallest id on a tie. A record that is linked with no capture, or
-    has no id, gets a row of its own. Equal records count once, and no rows give no rows.
+    resource starts a capture and gives it its ``capture_id``. Any other record joins the capture
+    that the fewest links lead to, the smallest id on a tie, or else gets a row of its own. A record
+    without an id is named after its content, records with one id count once, and no rows give no
+    rows.
 
     A capture with more than ``max_records`` records is continued over ``n_parts`` rows, numbered
     by ``part``, so that no row is unbounded. Its response is in part 0.
     """
     stored = as_scratch_table(records.select(F.struct("*").alias("record")), "records")
-    record_id, kind = F.col("record.record_id"), F.col("record.record_type")
-    is_main = F.coalesce(kind.isin(*MAIN_TYPES), F.lit(False))
+    by_content = F.concat(F.lit("urn:md5:"), F.md5(F.to_json("record")))
+    record_id = F.coalesce("record.record_id", by_content)
+    is_main = F.coalesce(F.col("record.record_type").isin(*MAIN_TYPES), F.lit(False))
     keyed = stored.select("record", record_id.alias("id"), is_main.alias("is_main"))
     members = split_groups(_memberships(keyed), "capture_id", F.lit(1), max_records, "id")
 
-    content = F.concat(F.lit("urn:md5:"), F.md5(F.to_json("record")))
-    placed = keyed.join(members, "id", "left").select(
-        F.coalesce("capture_id", "id", content).alias("capture_id"),
-        F.when(~F.col("is_main") & F.col("part").isNotNull(), F.col("part")).otherwise(0).alias("part"),
-        F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
-        "record",
-    )
-    gathered = placed.groupBy("capture_id", "part", "n_parts").agg(
-        F.array_distinct(F.sort_array(F.collect_list("record"))).alias("records")
+    part = F.coalesce(F.when(~F.col("is_main"), F.col("part")), F.lit(0))
+    ordered = F.col("records")
+    is_new = F.filter(ordered, lambda own, at: ~own["id"].eqNullSafe(F.get(ordered, at - 1)["id"]))
+    gathered = (
+        keyed.join(members, "id", "left")
+        .groupBy(
+            F.coalesce("capture_id", "id").alias("capture_id"),
+            part.alias("part"),
+            F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
+        )
+        .agg(F.sort_array(F.collect_list(F.struct("id", "record"))).alias("records"))
+        .withColumn("records", is_new["record"])
     )
 
     def of_type(*types: str) -> Column:
@@ -95,7 +100,7 @@ def _memberships(records: DataFrame) -> DataFrame:
         ]
     )
     links = linked.select(both_ways).dropna()
-    mains = records.where("is_main AND id IS NOT NULL").select("id").distinct()
+    mains = records.where("is_main").select("id").distinct()
     placed = reached = as_scratch_table(mains, "captures").withColumn("capture_id", F.col("id"))
     while not reached.isEmpty():
         links = as_scratch_table(links.join(reached, "id", "left_anti"), "links")
