@@ -40,7 +40,9 @@ COUNTED = ("n_turns", "loss_chars", "formatted_chars")
 ROWS_PER_BATCH = 64
 
 
-def decode_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def decode_conversations(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Each formatted row's ``formatted`` text, its ``turns``, and the ``learned_text`` in it."""
     definition = template.tokenizer.broadcast(formatted.sparkSession)
 

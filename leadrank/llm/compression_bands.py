@@ -98,7 +98,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
 
     def measure(texts: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=rules.level)
-        rows = [(*count_words(text), *_judge(text, compressor, rules)) for text in each_value(texts)]
+        rows = [(*count_words(own), *_judge(own, compressor, rules)) for own in each_value(texts)]
         return pa.array(rows, MEASURES)
 
     measured = F.arrow_udf(measure, from_arrow_type(MEASURES))(utf8("text"))

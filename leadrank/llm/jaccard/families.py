@@ -43,7 +43,9 @@ FAMILY_ROW = pa.schema(
         "prefix": _columns("token", "size", "reach"),
     }
 )
-VERDICT_ROW = pa.schema({"members": _columns("doc_id", "n_links"), "edges": _columns("high", "low")})
+VERDICT_ROW = pa.schema(
+    {"members": _columns("doc_id", "n_links"), "edges": _columns("high", "low")}
+)
 
 TOKENS_PER_PRODUCT = 4096
 ROWS_PER_BATCH = 128

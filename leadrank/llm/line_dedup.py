@@ -82,7 +82,7 @@ def _matches(documents: DataFrame, suffixes_per_task: int) -> DataFrame:
         salted_lookup(stretches, firsts, ["digest"], POSITION).drop("digest"), "stretches"
     )
     is_first, length = F.col("first") == F.struct(*POSITION), F.size("symbols").cast("long")
-    copies = marked.where(~is_first).select(*POSITION, length, "first.*").toDF("doc_id", *RUN_FIELDS)
+    copies = marked.where(~is_first).select(*POSITION, length, "first.*")
     symbols = (
         marked.where(is_first)
         .select(*POSITION, length.alias("length"), F.posexplode("symbols").alias("at", "symbol"))
@@ -93,7 +93,8 @@ def _matches(documents: DataFrame, suffixes_per_task: int) -> DataFrame:
             "symbol",
         )
     )
-    return copies.unionByName(earlier_matches(lcp_array(suffix_array(symbols)), suffixes_per_task))
+    matches = earlier_matches(lcp_array(suffix_array(symbols)), suffixes_per_task)
+    return matches.unionByName(copies.toDF("doc_id", *RUN_FIELDS))
 
 
 def _repeated_lines(documents: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
 def _stretches(lines: DataFrame) -> DataFrame:
     """The ``symbols`` of each maximal stretch of repeated lines, at the place where it starts."""
     distinct = lines.repartition("doc_id").groupBy(POSITION).agg(F.min("symbol").alias("symbol"))
-    gaps_before = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    gaps_before = F.col("place") - F.rank().over(Window.partitionBy("doc_id").orderBy("place"))
     symbols = F.sort_array(F.collect_list(F.struct("place", "symbol")))["symbol"]
     stretches = (
         distinct.withColumn("stretch", gaps_before)
@@ -138,7 +139,8 @@ def _edit(text: bytes, matches: list[dict], min_lines: int, min_chars: int) -> d
             continue
         covered, run = end, filled[match["place"] : end]
         # Every line has a character, so the first ``min_chars`` lines decide.
-        chars = sum(len(lines[number].strip().decode(errors="replace")) for number in run[:min_chars])
+        leading = (lines[number].strip() for number in run[:min_chars])
+        chars = sum(len(line.decode(errors="replace")) for line in leading)
         if len(run) >= min_lines and chars >= min_chars:
             doomed.update(range(max(run[0], cut_until), run[-1] + 1))
             cut_until = run[-1] + 1

@@ -48,7 +48,7 @@ def _augmenting_path(
     drawn: Mapping[Source, Counter[Pattern]],
     unmet: Mapping[Source, int],
 ) -> list[tuple[Pattern, Source]]:
-    """Arcs that gain flow, up to an unmet quota. Each frees the next one's pattern from a source."""
+    """Arcs that gain flow, up to an unmet quota. Each relieves the next one's pattern."""
     queue, seen_patterns, seen_sources = deque([(start, [])]), {start}, set()
     while queue:
         pattern, path = queue.popleft()

@@ -78,7 +78,7 @@ def mix_sources(
     patterns = as_scratch_table(
         sized.groupBy("pattern", "sources").agg(F.sum("size").alias("pattern_size")), "patterns"
     )
-    arcs = patterns.select("pattern", "pattern_size", "sources", F.explode("sources").alias("source"))
+    arcs = patterns.withColumn("source", F.explode("sources"))
     budget = settings.budget_share * (patterns.agg(F.sum("pattern_size")).first()[0] or 0)
     sizes = arcs.groupBy("source").agg(F.sum("pattern_size").alias("source_size"))
     sources = source_quotas(weigh(sizes), budget, settings.max_repeats)

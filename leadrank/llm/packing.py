@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 2
 WORD_BPE = TokenizerFile("word_bpe_49k.json", word_wise=True)
 
 PIECE = pa.schema(
-    {name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens")} | {"ids": pa.binary()}
+    dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()) | {"ids": pa.binary()}
 )
 SLOTS = pa.struct(
     {name: pa.int64() for name in ("first_piece", "first_sequence", "n_sequences", "offset")}

@@ -46,7 +46,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = corpus_table(spark, data_dir, "embeddings").select(
         "vec_id", quantized("embedding", VECTOR_SCALE).alias("vector")
     )
-    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(asking, vectors, NEIGHBOURS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without its later copies of repeated line runs, and where those came from."""
-    return remove_repeated_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = corpus_table(spark, data_dir, "documents")
+    return remove_repeated_lines(documents.select("doc_id", "text"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +79,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's links and component at a Jaccard similarity of 0.8 over five-word shingles."""
+    """Each document's links and component at a Jaccard similarity of 0.8 over five-word runs."""
     return jaccard_join(corpus_table(spark, data_dir, "documents"))

@@ -61,7 +61,8 @@ def search_segment(
         alive = np.flatnonzero(cosines <= 1)
         if not len(alive):
             break
-        query, vector, score = _search_bucket(queries[alive], bars[alive], cosines[alive], bucket, k)
+        asking = queries[alive], bars[alive], cosines[alive]
+        query, vector, score = _search_bucket(*asking, bucket, k)
         found = np.array([alive[query], bucket.ids[vector], score])
         if skip_own:
             found = found[:, queries.ids[found[0]] != found[1]]
@@ -74,7 +75,7 @@ def search_segment(
 
 
 def local_cosines(bars: np.ndarray, query_norms: np.ndarray, longest: float) -> np.ndarray:
-    """A lower bound on the cosine of each query with any vector of a bucket that reaches its bar."""
+    """The least cosine that each query can have with a vector of a bucket that reaches its bar."""
     return np.where(bars > 0, bars / np.maximum(query_norms * longest, 0.5) * (1 - SLACK), -1.0)
 
 
@@ -118,7 +119,8 @@ def _search_bucket(
     ranges = CoordinateRanges(queries, cosines, bucket)
     by_coordinate = ranges.widths * SCATTERED_COST < long_enough
     fits_double = queries.norms.max() * bucket.norms[0] < EXACT_IN_DOUBLE
-    left, right = (side.values.astype(float if fits_double else object) for side in (queries, bucket))
+    exact = float if fits_double else object
+    left, right = queries.values.astype(exact), bucket.values.astype(exact)
 
     query, vector = ranges.candidates(by_coordinate)
     scattered = np.array([query, vector, _as_longs((left[query] * right[vector]).sum(axis=1))])

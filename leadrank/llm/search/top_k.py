@@ -100,8 +100,9 @@ def top_inner_products(
             asked, (query, vec_id, score) = search(*tile)
             yield pa.record_batch([asked.ids[query], vec_id, score], names=HIT_COLUMNS)
 
-    seeded = as_scratch_table(_with_longest(blocks, segments).mapInArrow(seed, SEEDED_SCHEMA), "bars")
-    early = seeded.select(*(F.col("hits")[place].alias(name) for place, name in enumerate(HIT_COLUMNS)))
+    first_tiles = _with_longest(blocks, segments)
+    seeded = as_scratch_table(first_tiles.mapInArrow(seed, SEEDED_SCHEMA), "bars")
+    early = seeded.select(*(F.col("hits")[n].alias(name) for n, name in enumerate(HIT_COLUMNS)))
     hits = early.select(F.inline(F.arrays_zip(*HIT_COLUMNS)))
     if n_segments > 1:
         tiles = _reachable_tiles(blocks.join(seeded.drop("hits"), "block"), segments, n_segments)
@@ -118,7 +119,8 @@ def _blocks_by_length(vectors: DataFrame, size: int) -> DataFrame:
         typed.withColumn("norm", F.sqrt(squares)).dropna().distinct(), "vectors"
     )
     ordered = with_position(usable.drop("vector"), "position", [F.desc("norm"), F.asc("vec_id")])
-    numbered = ordered.select("vec_id", "norm", F.floor((F.col("position") - 1) / size).alias("block"))
+    block = F.floor((F.col("position") - 1) / size).alias("block")
+    numbered = ordered.select("vec_id", "norm", block)
     blocks = usable.join(numbered, ["vec_id", "norm"]).groupBy("block")
     return as_scratch_table(blocks.applyInArrow(_packed, BLOCK_SCHEMA), "vector-blocks")
 

@@ -58,7 +58,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return _in_order_of(docs, docs.join(small_side(dropped.select("doc_id")), "doc_id", "left_anti"))
+    kept = docs.join(small_side(dropped.select("doc_id")), "doc_id", "left_anti")
+    return _in_order_of(docs, kept)
 
 
 def _in_order_of(docs: DataFrame, rows: DataFrame) -> DataFrame:

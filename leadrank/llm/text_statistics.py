@@ -24,7 +24,7 @@ CHARACTER_KINDS = {
     "symbols": "#*$%&@^~+=",
     "layout": "|<>[]{}\\/_",
 }
-IN_KIND = np.array([[chr(byte) in kind for byte in range(256)] for kind in CHARACTER_KINDS.values()])
+IN_KIND = np.array([[chr(n) in kind for n in range(256)] for kind in CHARACTER_KINDS.values()])
 
 STATISTICS = (
     "log_words",

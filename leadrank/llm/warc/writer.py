@@ -49,7 +49,8 @@ def write_warc(captures: DataFrame, path: str, min_revisit_bytes: int = MIN_REVI
         "metadata",
     )
     digested = rows.withColumn("digest", F.sha1("payload"))
-    marked = digested.join(small_side(_originals(digested, min_revisit_bytes)), "capture_id", "left")
+    revisits = small_side(_originals(digested, min_revisit_bytes))
+    marked = digested.join(revisits, "capture_id", "left")
     compressed = F.arrow_udf(_compress, "binary")(_request(), _response(), _metadata())
     marked.select(compressed.cast("string")).write.text(path, lineSep="\0", compression="none")
 
@@ -67,7 +68,8 @@ def _originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     large = as_scratch_table(
         captures.where(F.length("payload") >= min_bytes).select("digest", described), "payloads"
     )
-    shared = large.groupBy("digest").agg(F.max("original").alias("original"), F.count("*").alias("n"))
+    latest = F.max("original").alias("original")
+    shared = large.groupBy("digest").agg(latest, F.count("*").alias("n"))
     holders = large.select("original.capture_id", "digest")
     found = salted_lookup(holders, shared.where("n > 1"), ["digest"], ["capture_id"])
     revisits = found.where("capture_id != original.capture_id")

@@ -18,7 +18,7 @@ from leadrank.llm.chat.template import TURN_END, TURN_START, ChatCodec
 from tests.llm.corpus import ODD_TEXTS, by_id
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-HOSTILE = [TURN_START, TURN_END, "<|endoftext|>", "<\\|", "<", "|", "\\", "\n", "%0A", "assistant", "😀"]
+HOSTILE = [TURN_START, TURN_END, "<|endoftext|>", "<\\|", "%0A", "assistant", *"<|\\\n😀"]
 TEXT = st.lists(st.sampled_from(HOSTILE) | st.text(max_size=3), max_size=6).map("".join)
 
 
@@ -37,7 +37,8 @@ def codec():
 def test_any_turns_come_back_and_none_can_be_forged(codec, turns):
     ids, mask = codec.assemble(turns)
     assert list(codec.turns(ids)) == turns
-    assert codec.learned_text(ids, mask) == "".join(text for role, text in turns if role == "assistant")
+    answers = [text for role, text in turns if role == "assistant"]
+    assert codec.learned_text(ids, mask) == "".join(answers)
     assert codec.text(ids).count("<|") == 2 * len(turns) == (ids >= 50_256).sum()
 
 

@@ -50,7 +50,8 @@ def brute_force(doc_id, text):
         for pair in bigrams(text):
             unigram = (scale * singles[pair[1]] + 1) / (size + len(known) + 2)
             evidence = scale * (pairs[pair] - own[pair]) + SETTINGS.prior * unigram
-            bits.append(-math.log2(evidence / (scale * (singles[pair[0]] - own[pair]) + SETTINGS.prior)))
+            context = scale * (singles[pair[0]] - own[pair]) + SETTINGS.prior
+            bits.append(-math.log2(evidence / context))
         losses.append(mean(bits))
     return losses
 

@@ -51,7 +51,7 @@ def brute_force(texts, rule):
             n_links[a], n_links[b] = n_links[a] + 1, n_links[b] + 1
             low, high = sorted((component[a], component[b]))
             component = {doc_id: low if own == high else own for doc_id, own in component.items()}
-    return sorted((doc_id, len(sets[doc_id]), component[doc_id], n_links[doc_id]) for doc_id in sets)
+    return sorted((key, len(sets[key]), component[key], n_links[key]) for key in sets)
 
 
 TEXTS = made_up_corpus()

@@ -41,12 +41,12 @@ def brute_force(texts, min_lines, min_chars):
             if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
                 doomed |= set(range(filled[place][0], filled[place + len(run) - 1][0] + 1))
             earlier.append(suffix)
-        kept = [line for number, line in enumerate((text or "").split("\n")) if number not in doomed]
+        kept = [line for n, line in enumerate((text or "").split("\n")) if n not in doomed]
         cleaned[doc_id] = text and "\n".join(kept)
     return cleaned
 
 
-STRETCHES = [DICE.choices([0, 1, 7], [5, 2, 1], k=DICE.randint(1, 12)) for _ in range(25)] + [[0] * 14]
+STRETCHES = [[0] * 14, *(DICE.choices([0, 1, 7], [5, 2, 1], k=n % 12 + 1) for n in range(25))]
 SUFFIXES = {
     (doc_id, place): symbols[place:]
     for doc_id, symbols in enumerate(STRETCHES)
@@ -58,7 +58,8 @@ SUFFIXES = {
 def results(spark):
     rows = [*TEXTS.items(), *list(TEXTS.items())[:9], (None, "a\nbb")]
     corpus = documents(spark, rows, ["place", "row", "edit", "_matches", "removed_runs"])
-    pages = [(1, f"Yes.\n{PASSAGE}"), (2, f"Yes.\nNew.\n{PASSAGE}\nEnd."), (3, f"Yes.\n\n{PASSAGE}")]
+    pages = list(enumerate(form % PASSAGE for form in ("Yes.\n%s", "Yes.\nNew.\n%s\nEnd.")))
+    pages.append((2, f"Yes.\n\n{PASSAGE}"))
     symbols = frame(
         spark,
         doc_id=[doc_id for doc_id, _ in SUFFIXES],
@@ -82,7 +83,8 @@ def test_the_array_is_sorted_and_knows_each_common_prefix(results):
     suffixes = [SUFFIXES[row.doc_id, row.place] for row in rows]
     assert [row.rank for row in rows] == list(range(1, len(SUFFIXES) + 1))
     assert suffixes == sorted(SUFFIXES.values())
-    assert [row.lcp for row in rows] == [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
+    shared = map(commonprefix, zip([[], *suffixes], suffixes))
+    assert [row.lcp for row in rows] == list(map(len, shared))
 
 
 def test_exactly_the_later_copies_go(results):

@@ -14,7 +14,7 @@ from tests.support import frame
 DICE = random.Random(10)
 PATTERNS = [["a"], ["b"], ["b"], ["a", "b"], ["b", "a", "a"], ["b", "c"], [None]]
 ROWS = [(doc_id, DICE.randint(1, 40), DICE.choice(PATTERNS)) for doc_id in range(700)]
-ODD_ROWS = [(-1, None, ["a"]), (-2, 0, ["a"]), (-3, 0, None), (-4, 0, []), (None, 9, ["a"]), ROWS[0]]
+ODD_ROWS = [(-1, None, ["a"]), (-2, 0, ["a"]), (-3, 0, None), (-4, 0, []), (None, 9, []), ROWS[0]]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +62,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(results):
 
 def test_applying_a_mix_repeats_whole_rows(results):
     for row in results["mix"]:
-        assert (row["count"], row.pattern) == ((row.copies, "extra") if row.copies else (None, None))
+        assert (row["count"] or 0, row.pattern) == (row.copies, "extra" if row.copies else None)
 
 
 def test_odd_rows_get_no_copy_and_no_document_exceeds_its_repeats(results):

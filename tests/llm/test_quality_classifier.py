@@ -27,7 +27,7 @@ BAD = {300 + n: SPOILERS[n % 3](prose(DICE, DICE.randint(30, 400))) for n in ran
 
 
 def labels(spark, labelled):
-    ids, values = pa.array(list(labelled), pa.int64()), pa.array(list(labelled.values()), pa.int32())
+    ids, values = (pa.array(list(own), pa.int64()) for own in (labelled, labelled.values()))
     return frame(spark, doc_id=ids, label=values)
 
 
@@ -55,7 +55,8 @@ def test_unlabelled_documents_are_classified_right(results):
 
 def test_every_row_gets_a_probability(results):
     assert len(results["half"]) == 420 + 2 * len(ODD_TEXTS)
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in results["half"])
+    for row in results["half"]:
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
     assert {row.score for row in results["one class"]} == {0}
     assert {row.score for row in results["no labels"]} == {0.5}
     assert results["no rows"] == []

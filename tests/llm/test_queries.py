@@ -1,6 +1,5 @@
 """The named corpus queries and the pipeline's stages on the sample tables."""
 
-import inspect
 from collections import Counter, defaultdict
 from functools import partial
 from zlib import crc32
@@ -12,22 +11,20 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leadrank.concurrency import run_each
-from leadrank.llm import plain_sql, queries
+from leadrank.llm import plain_sql
+from leadrank.llm.__main__ import corpus_queries, main
 from leadrank.sources.scratch import as_scratch_table
 from tests.llm.corpus import ODD_TEXTS, by_id, collect_all, documents, words_of
 from tests.support import assert_same_rows
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__
-}
+QUERIES = corpus_queries()
 CLASHING = ["score", "copies", "row", "rest", "size", "component_id", "n_removed_lines"]
 
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    return collect_all(spark, {name: partial(own, spark, sample_dir) for name, own in QUERIES.items()})
+    cases = {name: partial(query, spark, sample_dir) for name, query in QUERIES.items()}
+    return collect_all(spark, cases)
 
 
 @pytest.fixture(scope="module")
@@ -76,10 +73,16 @@ def test_every_document_is_answered(results, corpus):
     assert {row.doc_id for row in results["packed_pieces"]} == corpus.keys()
 
 
+def test_a_query_can_be_run_from_the_command_line(spark, sample_dir, results, tmp_path):
+    main(["compression_verdicts", "--input", sample_dir, "--save", f"{tmp_path}/saved"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/saved"), results["compression_verdicts"])
+
+
 def test_held_out_labels_are_predicted(results, quality):
     rows = results["quality_scores"]
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
-    hits = [row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]
+    unseen = [row for row in rows if row.held_out and row.doc_id in quality]
+    hits = [row.predicted == quality[row.doc_id] for row in unseen]
     assert sum(hits) >= 0.85 * len(hits)
 
 
@@ -111,9 +114,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(stages, corpus, quali
     good = {doc_id for doc_id, label in quality.items() if label}
     assert len(good - ids[0]) <= 0.05 * len(good) and quality.keys() - good - ids[0]
 
-    long_lines = [line for row in distinct for line in (row.text or "").split("\n") if len(line) > 60]
+    lines = (line for row in distinct for line in (row.text or "").split("\n"))
+    long_lines = [line for line in lines if len(line) > 60]
     assert len(long_lines) == len(set(long_lines)) and len(distinct) == len(ids[2])
-    assert all(row.n_chars == (row.text and len(row.text) or 0) for row in cleaned if row.text)
+    assert all(row.n_chars == len(row.text) for row in cleaned if row.text)
     assert {row[name] for row in filtered + mixed for name in CLASHING} == {"extra"}
 
     copies, tokens, filled = Counter(row.doc_id for row in mixed), Counter(), Counter()

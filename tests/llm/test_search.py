@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from leadrank.llm.search import SearchSettings, buckets, quantized, top_inner_products
 from leadrank.llm.search.buckets import LONG, CoordinateRanges, Vectors, search_segment

@@ -28,7 +28,8 @@ def test_regular_keys_are_spread_evenly():
 
 def test_blocks_hold_every_row_once_and_a_long_text_whole():
     texts = [b"a" * size for size in (3, 0, 4, 50, 2, 2)]
-    blocks = [block["text"].to_pylist() for block in text_blocks([pa.record_batch({"text": texts})], 8)]
+    batch = pa.record_batch({"text": texts})
+    blocks = [block["text"].to_pylist() for block in text_blocks([batch], 8)]
     assert sum(blocks, []) == texts and len(blocks) == 2
 
 

@@ -82,8 +82,10 @@ def test_captures_come_back_whole(results):
     assert len(results["archive"]) == len(captures) == 9
     for key, payload in PAYLOADS.items():
         response, (request,) = captures[key].response, captures[key].requests
-        assert (response.url, response.date) == (f"http://example.org/{key}", "2024-01-30T01:02:03Z")
-        assert (request.http_line, request.fields) == (f"GET /{key} HTTP/1.1", [("host", "example.org")])
+        assert response.url == f"http://example.org/{key}"
+        assert response.date == "2024-01-30T01:02:03Z"
+        assert request.http_line == f"GET /{key} HTTP/1.1"
+        assert request.fields == [("host", "example.org")]
         stored = (response.record_type, response.refers_to, response.payload, response.error)
         if key in (1, 2):
             assert stored == ("revisit", captures[9].capture_id, b"", None)
@@ -110,7 +112,7 @@ def test_links_are_followed_both_ways_and_over_several_records(results):
         return [own.record_id for own in records]
 
     rows = by_id(results["styles"], "capture_id")
-    nested = {key: (names(row.requests), names(row.metadata), names(row.others)) for key, row in rows.items()}
+    nested = {key: tuple(map(names, row[-3:])) for key, row in rows.items()}
     assert nested.pop("a") == (["a-request"], ["a-notes", "shared"], ["a-text"])
     assert nested.pop("b") == (["b-request"], [], [])
     assert nested.pop("orphan") == (["orphan"], [], []) and rows["orphan"].response is None
