@@ -16,6 +16,10 @@ ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# From the end of the last match, over strings and punctuation, to the next number that is a value.
+NEXT_JSON_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({JSON_NUMBER})(?=\s*+[,\]}}])'
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,17 +43,22 @@ def read_instant(text: Column) -> Column:
 def read_json_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct of top-level fields as text, null unless the text is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed inside
-    an envelope, whose last field is only reached when nothing trails the object.
+    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the
+    middle one of three array items. The other two hold its digest, which no text can contain, so
+    they are both in place only if the text neither adds an item nor closes the array. Numbers
+    are put in quotes first, as the parser would turn ``1.10`` into ``1.1``.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    item = ", ".join(f"{field}: string" for field in fields)
-    schema = f"items array<struct<{item}>>, complete boolean, corrupt string"
-    parsed = F.from_json(envelope, schema, STRICT_JSON)
+    digest = F.md5(text)
+    as_spelt = F.regexp_replace(text, NEXT_JSON_NUMBER, '$1"$2"')
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, as_spelt, seal), F.lit("]}"))
+    item = ", ".join(f"{field}: string" for field in (*fields, "_seal"))
+    parsed = F.from_json(sealed, f"items array<struct<{item}>>, corrupt string", STRICT_JSON)
 
     def only_item(found: Column) -> Column:
-        intact = found["complete"] & found["corrupt"].isNull()
-        return F.when(intact & (F.size(found["items"]) == 1), found["items"][0])
+        first, middle, last = (F.get(found["items"], place) for place in range(3))
+        intact = (first["_seal"] == digest) & (last["_seal"] == digest) & found["corrupt"].isNull()
+        return F.when(intact, middle)
 
     # Mapping over a one-element array names the parsed value, so that it is computed once.
     return F.transform(F.array(parsed), only_item)[0]

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from leadrank.domain import FIXED_HOT_CUT, FIXED_WARM_CUT, LABEL, DateRange, RunDates
 from leadrank.functions.dates import utc_date, within
 from leadrank.functions.numeric import clip
-from leadrank.functions.parsing import json_scalar, read_instant, read_json_object, read_number
+from leadrank.functions.parsing import (
+    JSON_NUMBER,
+    json_scalar,
+    read_instant,
+    read_json_object,
+    read_number,
+)
 from leadrank.functions.scoring import CutOff, is_labelled, tier
 from leadrank.operators.grouping import first_per_group, stack_rows
 
@@ -32,9 +38,8 @@ VALID = "VALID"
 # The layout of nearly all documents: exactly the four fields, in order and without escapes.
 # Such text is cut at its quotes, which takes under half the time of parsing it.
 _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 USUAL_LAYOUT = (
-    rf'^\{{"lead_id": ?{_PLAIN_TEXT}, ?"score": ?{_JSON_NUMBER}, ?'
+    rf'^\{{"lead_id": ?{_PLAIN_TEXT}, ?"score": ?{JSON_NUMBER}, ?'
     rf'"model_version": ?{_PLAIN_TEXT}, ?"score_timestamp": ?{_PLAIN_TEXT}\}}\z'
 )
 

@@ -37,6 +37,12 @@ OUTCOMES = {
         GOOD + ',"more":1',
         GOOD.replace('"', "'"),
         GOOD.replace("0.5", "00.5"),
+        GOOD.replace('"score"', "1"),
+        GOOD + '],"x":[1',
+        GOOD + '],"complete":true} junk',
+        GOOD + ',{}]} junk',
+        '],"items":[' + GOOD,
+        f'{GOOD}],"items":[{GOOD},{GOOD}',
     ],
     "NO_TIMESTAMP": [
         "{}",
@@ -85,6 +91,18 @@ def test_a_damaged_document_is_json_only_if_a_strict_parser_agrees(spark):
     assert {row.prediction for row in parsed.collect()} == set(filter(is_json_object, damaged))
 
 
+def test_numbers_keep_their_own_spelling(spark):
+    versions = ["1.10", "1.1", "1e2", "-0.0", "12345678901234567890.50"]
+    texts = [document('a "7", 1.0]', 0.5).replace('"m1"', version) for version in versions]
+    staged = stage_scores(predictions(spark, texts)).select("lead_id", "model_version")
+    assert_same_rows(staged, [('a "7", 1.0]', version) for version in versions])
+
+
+def test_a_very_long_document_is_read(spark):
+    extra = json.dumps({"notes": ['a\\"'] * 50_000, "history": list(range(50_000))})
+    assert stage_scores(predictions(spark, [f"{GOOD[:-1]},{extra[1:]}"])).count() == 1
+
+
 def test_rejected_documents_are_kept_unchanged(spark, tmp_path):
     judged = [(outcome, text) for outcome, texts in OUTCOMES.items() for text in texts]
     quarantine_rejects(predictions(spark, [text for _, text in judged]), f"{tmp_path}/rejects")
