@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadrank.domain import CAPTURE_PERCENTS, LABEL, WINDOW_DAYS, DateRange
 from leadrank.functions.dates import each_date, within
-from leadrank.operators.grouping import broadcast_if_small, stack_rows
+from leadrank.operators.grouping import stack_rows
 from leadrank.operators.matrix import feature_names
-from leadrank.operators.metrics import score_histogram, summarise_curve
+from leadrank.operators.metrics import ranking_quality, summarise_curve
 from leadrank.sources.scratch import materialize
 
 # A quantile of the scores is off by at most one part in this many ranks.
@@ -20,9 +21,9 @@ SCORE_ACCURACY = 10_000
 # List shares are read off this many evenly spaced quantiles of all scores.
 SHARE_GRID = 1_000
 
-# Bin edges per day; with the limit on days, they broadcast as at most 32 MB.
-CONVERTER_BINS = 2_047
-MAX_BROADCAST_DAYS = 2_000
+# Scores in [0, 1] are counted in this many equal bins per day. The errors that this may cause:
+SCORE_BINS = 16_384
+AUROC_TOLERANCE, AUCPR_TOLERANCE = 0.001, 0.01
 
 # A feature's KLL sketch is exact up to this many rows. Beyond, its rank error is below 0.0004
 # with 99 % confidence.
@@ -61,30 +62,38 @@ def approx_capture_thresholds(
     )
 
 
-def approx_ranking_metrics(scored: DataFrame, bins: int = CONVERTER_BINS) -> DataFrame:
-    """Each day's ROC area and average precision from a histogram of bounded size.
+def approx_ranking_metrics(scored: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+    """Each day's ROC area and average precision from one pass into a histogram of bounded size.
 
-    Quantiles of the converters' scores are the bin edges, and each edge is a bin of its own.
-    Ties thus stay exact, and order is only lost inside bins that hold about ``1 / bins`` of the
-    converters. With the default, ROC area is off by under 0.001 and precision by under 0.01.
+    Only the order inside a bin is lost, and the histogram itself bounds how much that can matter.
+    A day whose scores crowd so closely that a tolerance might be exceeded is measured exactly.
     """
-    scored = materialize(scored.select("score_date", "score", LABEL))
-    quantiles = F.percentile_approx("score", _even_ranks(bins), SCORE_ACCURACY)
-    edges = scored.where(F.col(LABEL) == 1).groupBy("score_date").agg(quantiles.alias("edges"))
-    binned = scored.join(broadcast_if_small(edges, MAX_BROADCAST_DAYS), "score_date", "left")
-    binned = binned.withColumn("score", _bin_number(F.col("score"), F.col("edges"), bins))
-    day = Window.partitionBy("score_date")
+    score, day = F.col("score"), Window.partitionBy("score_date")
     from_top = day.orderBy(F.desc("score"))
-    curve = score_histogram(binned, ["score_date"]).withColumns(
-        {
-            "cum_leads": F.sum("n_leads").over(from_top),
-            "cum_converters": F.sum("n_converted").over(from_top),
-            "total_leads": F.sum("n_leads").over(day),
-            "n_converters": F.sum("n_converted").over(day),
-        }
+    curve = materialize(
+        scored.groupBy("score_date", F.floor(score * bins).alias("bin"))
+        .agg(
+            F.count("*").alias("n_leads"),
+            F.sum(LABEL).alias("n_converted"),
+            (F.min(score) < F.max(score)).alias("unordered"),
+        )
+        .withColumnRenamed("bin", "score")
+        .withColumns(
+            {
+                "cum_leads": F.sum("n_leads").over(from_top),
+                "cum_converters": F.sum("n_converted").over(from_top),
+                "total_leads": F.sum("n_leads").over(day),
+                "n_converters": F.sum("n_converted").over(day),
+            }
+        )
     )
-    quality = summarise_curve(curve, ["score_date", "n_converters"], percents=())
-    return quality.select("score_date", "n_leads", "n_converters", "auroc", "aucpr")
+    quality = summarise_curve(curve, ["score_date"], percents=())
+    if doubtful := _doubtful_days(curve):
+        redo = F.col("score_date").isin(doubtful)
+        exact = ranking_quality(scored.where(redo), ["score_date"], percents=())
+        quality = quality.where(~redo).unionByName(exact)
+    n_converters = F.round(F.col("base_rate") * F.col("n_leads")).cast("long").alias("n_converters")
+    return quality.select("score_date", "n_leads", n_converters, "auroc", "aucpr")
 
 
 def approx_channel_reach(
@@ -142,14 +151,16 @@ def _even_ranks(count: int) -> Column:
     return F.split(F.lit(ranks), ",").cast("array<double>")
 
 
-def _bin_number(value: Column, edges: Column, n_edges: int) -> Column:
-    """Twice the number of edges below the value, plus one if it is an edge, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(n_edges.bit_length()))])
-
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(edges, below + stride - 1) < value, below + stride).otherwise(below)
-
-    def number(below: Column) -> Column:
-        return 2 * below + F.get(edges, below).eqNullSafe(value).cast("int")
-
-    return F.aggregate(strides, F.lit(0), advance, number)
+def _doubtful_days(curve: DataFrame) -> list[date]:
+    """The days on which some order inside the bins would move a measure beyond its tolerance."""
+    converters, others = F.col("n_converted"), F.col("n_leads") - F.col("n_converted")
+    cum_converters, cum_leads = F.col("cum_converters"), F.col("cum_leads")
+    best_precision = cum_converters / (cum_leads - others)
+    worst_precision = (cum_converters - converters + 1) / (cum_leads - converters + 1)
+    share = converters / F.col("n_converters")
+    all_others = F.col("total_leads") - F.col("n_converters")
+    doubtful = (F.sum(share * F.try_divide(others, all_others)) / 2 > AUROC_TOLERANCE) | (
+        F.sum(share * (best_precision - worst_precision)) > AUCPR_TOLERANCE
+    )
+    days = curve.where("unordered AND n_converted > 0").groupBy("score_date")
+    return [row.score_date for row in days.agg(doubtful.alias("redo")).where("redo").collect()]
