@@ -17,9 +17,16 @@ from leadrank.operators.grouping import union_all
 from leadrank.operators.matrix import feature_matrix
 from leadrank.operators.rfm import rfm_features
 from leadrank.operators.snapshots import LEAD_DAY
-from leadrank.operators.vocabulary import MAIN_CODES, Vocabulary, category_vocabulary
-from leadrank.sources.inputs import Inputs
+from leadrank.operators.vocabulary import (
+    MAIN_CODES,
+    NO_CODES,
+    Vocabulary,
+    category_vocabulary,
+    vocabulary_flags,
+)
+from leadrank.sources.inputs import CSV, SINGLE_LINE_CSV, Inputs
 from leadrank.sources.outputs import BEHAVIOR_SNAPSHOT, Outputs
+from leadrank.sources.scratch import materialize
 from leadrank.sources.text_files import write_csv
 
 MATRIX_INPUTS = ("leads", "lead_events", "lead_products", "lead_crm")
@@ -33,19 +40,28 @@ def build_matrix(
     return feature_matrix(*map(inputs.table, MATRIX_INPUTS), run_date, label, vocabulary)
 
 
-def fit_vocabulary(inputs: Inputs) -> Vocabulary:
-    """A flag column for every product, segment and source that a labelled lead has."""
-    return Vocabulary.from_table(category_vocabulary(inputs.leads, inputs.products, inputs.crm))
+def fit_vocabulary(inputs: Inputs, n_columns: int) -> Vocabulary:
+    """Flag columns for the products, segments and sources that the most labelled leads have."""
+    table = category_vocabulary(inputs.leads, inputs.products, inputs.crm)
+    return Vocabulary.from_table(table, n_columns)
+
+
+def build_sparse_matrix(inputs: Inputs, run_date: date) -> DataFrame:
+    """The numeric features beside the array of ``flags`` that a lead sets, for any vocabulary."""
+    vocabulary = materialize(category_vocabulary(inputs.leads, inputs.products, inputs.crm))
+    flags = vocabulary_flags(inputs.leads, inputs.products, inputs.crm, vocabulary)
+    numeric = build_matrix(inputs, run_date, vocabulary=NO_CODES)
+    return numeric.join(flags.drop("n_unseen"), "lead_id")
 
 
 def extract_matrix_inputs(inputs: Inputs, folder: str) -> Inputs:
     """Write the matrix's four tables as CSV extracts, and open those as inputs."""
 
-    def extract(name: str) -> None:
-        write_csv(inputs.table(name), f"{folder}/{name}.csv")
+    def extract(name: str) -> tuple[str, str]:
+        multi_line = write_csv(inputs.table(name), f"{folder}/{name}.csv")
+        return name, CSV if multi_line else SINGLE_LINE_CSV
 
-    run_each(inputs.spark, extract, MATRIX_INPUTS)
-    return Inputs(inputs.spark, folder, "csv")
+    return Inputs(inputs.spark, folder, CSV, dict(run_each(inputs.spark, extract, MATRIX_INPUTS)))
 
 
 def publish_behavior(inputs: Inputs, outputs: Outputs, run_dates: RunDates) -> None:

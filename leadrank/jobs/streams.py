@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import functions as F
-
-from leadrank.operators.behavior_snapshot import snapshot_columns
+from leadrank.operators import staging
+from leadrank.operators.behavior_snapshot import snapshot_tally
+from leadrank.operators.dedup import best_per_tax_id
+from leadrank.operators.snapshots import LEAD_DAY
 from leadrank.operators.staging import STAGED_COLUMNS, STAGED_SCHEMA
 from leadrank.sources.inputs import Inputs
-from leadrank.sources.keyed_table import LEAD_BUCKETS, lead_bucket
-from leadrank.sources.outputs import BEHAVIOR_SNAPSHOT, Outputs
+from leadrank.sources.keyed_table import newest
+from leadrank.sources.outputs import Outputs
+from leadrank.sources.tallied_table import TalliedTable
 from leadrank.streaming import events, scores
 from leadrank.streaming.arrivals import StreamJob
 
@@ -27,19 +29,17 @@ def event_landing(outputs: Outputs) -> StreamJob:
     )
 
 
-def behavior_snapshot(
-    inputs: Inputs, outputs: Outputs, run_date: date, buckets: int = LEAD_BUCKETS
-) -> StreamJob:
-    """Keeps one date of the published behaviour table current. Each date needs its own stream."""
-    published = outputs.dated(BEHAVIOR_SNAPSHOT)
+def behavior_snapshot(inputs: Inputs, outputs: Outputs, run_date: date) -> StreamJob:
+    """Keeps the behaviour features of one date current. Each date needs its own stream."""
+    path = outputs.path(f"live_behavior/{run_date}")
+    features = TalliedTable(outputs.spark, path, snapshot_tally(), LEAD_DAY)
     writer = partial(
         events.maintain_behavior_snapshot,
         snapshots=inputs.snapshots,
         run_date=run_date,
-        tallies=outputs.keyed(f"behavior_tallies/{run_date}", lead_bucket(buckets)),
-        published=published,
+        features=features,
     )
-    return StreamJob((EVENTS,), writer, lambda: published.read(run_date).select(snapshot_columns()))
+    return StreamJob((EVENTS,), writer, features.read)
 
 
 def engagement_surges(
@@ -47,7 +47,7 @@ def engagement_surges(
     min_engagements: int = events.MIN_SURGE_ENGAGEMENTS,
     max_delay_days: int | None = None,
 ) -> StreamJob:
-    surges = outputs.keyed("engagement_surges", F.trunc("window_end", "month"))
+    surges = outputs.keyed("engagement_surges", newest(events.SURGE_KEY))
     writer = partial(
         events.flag_engagement_surges,
         surges=surges,
@@ -58,7 +58,7 @@ def engagement_surges(
 
 
 def hot_lead_calls(outputs: Outputs, max_delay_days: int | None = None) -> StreamJob:
-    matches = outputs.keyed("hot_lead_calls", F.col("score_date"))
+    matches = outputs.keyed("hot_lead_calls", newest(LEAD_DAY))
     writer = partial(events.match_hot_lead_calls, matches=matches, max_delay_days=max_delay_days)
     return StreamJob((PREDICTIONS, EVENTS), writer, matches.read)
 
@@ -73,13 +73,13 @@ def staged_scores(outputs: Outputs) -> StreamJob:
     )
 
 
-def latest_scores(outputs: Outputs, buckets: int = LEAD_BUCKETS) -> StreamJob:
-    latest = outputs.keyed("latest_scores", lead_bucket(buckets))
+def latest_scores(outputs: Outputs) -> StreamJob:
+    latest = outputs.keyed("latest_scores", staging.latest_scores)
     writer = partial(scores.maintain_latest_scores, latest=latest)
     return StreamJob((PREDICTIONS,), writer, latest.read)
 
 
 def customer_winners(inputs: Inputs, outputs: Outputs) -> StreamJob:
-    winners = outputs.keyed("customer_winners", F.col("score_date"))
+    winners = outputs.keyed("customer_winners", best_per_tax_id)
     writer = partial(scores.maintain_customer_winners, inputs=inputs, winners=winners)
     return StreamJob((PREDICTIONS,), writer, winners.read)

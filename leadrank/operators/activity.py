@@ -11,22 +11,13 @@ from leadrank.operators.tally import Tally
 ACTIVITY_KEY = ["lead_id", "event_date"]
 
 
-def partial_activity(events: DataFrame) -> DataFrame:
-    """Mergeable tallies of the events that have a lead and a date."""
-    keyed = events.where(F.col("lead_id").isNotNull() & F.col("event_date").isNotNull())
-    return _tally().start(keyed, ACTIVITY_KEY)
+def dated_events(events: DataFrame) -> DataFrame:
+    """The events that have a lead and a date."""
+    return events.dropna(subset=ACTIVITY_KEY)
 
 
-def merge_activity(partials: DataFrame) -> DataFrame:
-    return _tally().merge(partials, ACTIVITY_KEY)
-
-
-def daily_activity(partials: DataFrame) -> DataFrame:
-    """One row per lead and day: events, calls, engagements and distinct channels."""
-    return _tally().finish(partials, ACTIVITY_KEY)
-
-
-def _tally() -> Tally:
+def activity_tally() -> Tally:
+    """Events, calls, engagements and distinct channels."""
     event_type = F.col("event_type")
     counts = {
         "n_events": F.lit(True),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadrank.sources.scratch import materialize
 
 SALTS = 1024
+MAX_BROADCAST_KEYS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,6 +66,23 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys``. With few keys, the rows are not shuffled."""
+    matching = rows.join(broadcast_if_small(keys, MAX_BROADCAST_KEYS), keys.columns, "left_semi")
+    return matching.select(*rows.columns)
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop rows that match no row of ``keys``, unless that would cost a shuffle.
+
+    This only saves work for a plan that joins on those keys later anyway.
+    """
+    stored = materialize(keys)
+    if stored.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(stored), keys.columns, "left_semi").select(*rows.columns)
+
+
 def salted_lookup(
     rows: DataFrame,
     lookup: DataFrame,

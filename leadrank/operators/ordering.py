@@ -53,6 +53,23 @@ def with_rank(rows: DataFrame, name: str, score: str, key: str, by: Sequence[str
     return in_tie.select(*rows.columns, (F.col("cum_rows") - F.col("cum_tied") + 1).alias(name))
 
 
+def with_previous(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add the row before in each group as a struct, like ``lag``; null for a group's first row.
+
+    ``order`` names ascending columns that are unique within a group.
+    """
+    row = F.struct(*order, *(column for column in rows.columns if column not in (*order, *by)))
+    slices = _sliced(rows, by, list(map(F.asc, order)))
+    last_rows = slices.groupBy(SLICE, *by).agg(F.max(row).alias("_last"))
+    handed_on = F.lag("_last").over(Window.partitionBy(*by).orderBy(SLICE))
+    # At most one row per slice: only its first group can have begun in an earlier one.
+    carried = F.broadcast(last_rows.withColumn("_last", handed_on).where("_last IS NOT NULL"))
+    before = F.lag(row).over(Window.partitionBy(SLICE, *by).orderBy(*order))
+    lagged = _by_slice(slices).withColumn(name, before)
+    joined = join_null_safe(lagged, carried, [SLICE, *by], "left")
+    return joined.select(*rows.columns, F.coalesce(name, "_last").alias(name))
+
+
 def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Slice boundaries come from a random sample, so the slices are stored before any reuse."""
     ranged = rows.repartitionByRange(*by, *order)

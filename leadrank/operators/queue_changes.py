@@ -21,11 +21,3 @@ def queue_changes(queue: DataFrame, day_list: DataFrame) -> DataFrame:
         .withColumns({"change_type": change_type, "shown": F.coalesce(new, old)})
         .select("lead_id", "change_type", "shown.*")
     )
-
-
-def apply_changes(queue: DataFrame, changes: DataFrame) -> DataFrame:
-    """The queue after a change set. Applying the same set again gives the same queue."""
-    columns = ("lead_id", *QUEUE_VALUES)
-    untouched = queue.join(changes.select("lead_id"), "lead_id", "left_anti")
-    arriving = changes.where(F.col("change_type") != DELETE)
-    return untouched.select(*columns).unionByName(arriving.select(*columns))

@@ -41,6 +41,12 @@ def stratify(
     )
 
 
+def split_in_turn(rows: DataFrame, every: int = FOLDS) -> DataFrame:
+    """Like ``stratify``, without chance: a class's ``every``-th leads by ``lead_id`` validate."""
+    side = F.when(F.col("fold") == every - 1, VALIDATION).otherwise(TRAIN)
+    return stratify(rows, folds=every, seed=None).withColumn("split_name", side)
+
+
 def with_holdout(rows: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
     """Keep the labelled rows and mark a share of each class as ``in_holdout``."""
     drawn = stratify(rows, share, seed=seed, draw="holdout")

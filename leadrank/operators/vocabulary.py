@@ -19,7 +19,7 @@ from leadrank.operators.grouping import broadcast_if_small, stack_rows
 from leadrank.operators.ordering import with_position
 
 PRODUCT_PREFIX, SEGMENT_PREFIX, SOURCE_PREFIX = "has_product_", "seg_", "src_"
-MAX_FLAG_COLUMNS = 2000
+MAX_BROADCAST_CATEGORIES = 2000
 
 
 @dataclass(frozen=True)
@@ -37,11 +37,9 @@ class Vocabulary:
     )
 
     @classmethod
-    def from_table(cls, table: DataFrame, max_columns: int = MAX_FLAG_COLUMNS) -> Vocabulary:
-        """Read a ``category_vocabulary`` result, refusing one too large to become columns."""
-        entries = table.select("prefix", "category").take(max_columns + 1)
-        if len(entries) > max_columns:
-            raise ValueError(f"the vocabulary would need more than {max_columns} flag columns")
+    def from_table(cls, table: DataFrame, n_columns: int) -> Vocabulary:
+        """The ``n_columns`` most common values of a ``category_vocabulary`` result."""
+        entries = table.orderBy(F.desc("n_leads"), "prefix", "category").take(n_columns)
 
         def values(prefix: str) -> tuple[str, ...]:
             return tuple(sorted(entry.category for entry in entries if entry.prefix == prefix))
@@ -50,6 +48,7 @@ class Vocabulary:
 
 
 MAIN_CODES = Vocabulary()
+NO_CODES = Vocabulary((), (), ())
 
 
 def flag_column(prefix: str, category: str) -> str:
@@ -89,9 +88,10 @@ def vocabulary_flags(
     batch: DataFrame, products: DataFrame, crm: DataFrame, vocabulary: DataFrame
 ) -> DataFrame:
     """For each lead of a scoring batch, the flags it sets and how many of its values have none."""
+    known = broadcast_if_small(vocabulary, MAX_BROADCAST_CATEGORIES)
     per_lead = (
         _categories_of(batch, products, crm)
-        .join(broadcast_if_small(vocabulary, MAX_FLAG_COLUMNS), ["prefix", "category"], "left")
+        .join(known, ["prefix", "category"], "left")
         .groupBy("lead_id")
         .agg(
             F.sort_array(F.collect_list("feature_name")).alias("flags"),

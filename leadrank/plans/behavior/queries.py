@@ -79,10 +79,7 @@ def best_call_weekday(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 
 def call_window_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Each active lead's learnt morning and afternoon answer rates, and the better window.
-
-    Events have no time of day, so the load time of calls loaded the same day stands in for it.
-    """
+    """Each active lead's learnt morning and afternoon answer rates, and the better window."""
     return build_call_windows(Inputs(spark, data_dir), run_date)
 
 

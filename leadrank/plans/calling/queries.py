@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +12,20 @@ from leadrank.functions.numeric import or_zero
 from leadrank.jobs import calling
 from leadrank.jobs.daily import run_daily
 from leadrank.operators import call_list as listing
-from leadrank.operators import call_reports, dedup
+from leadrank.operators import call_reports, contacts, dedup
 from leadrank.operators.behavior_snapshot import engagement_summary
+from leadrank.operators.call_timing import dialled_calls
 from leadrank.operators.grouping import union_all
 from leadrank.operators.identity import identity_groups
 from leadrank.operators.staging import stage_scores
 from leadrank.plans.common import RUN_DATE, RUN_DATES
 from leadrank.sources.inputs import Inputs
 from leadrank.sources.outputs import BEHAVIOR_SNAPSHOT, CALL_LIST, STAGED_SCORES, Outputs
-from leadrank.sources.scratch import scratch_folder
+from leadrank.sources.scratch import as_scratch_table, scratch_folder
 
 CALLS_PER_BROKER = 25
 MIN_HOT_DAYS = 3
+MAX_CONTACT_GAP_HOURS = 168
 
 
 def crm_context(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -83,10 +85,17 @@ def call_list(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
 def call_list_retention(
     spark: SparkSession, data_dir: str, run_dates: DateRange = RUN_DATES
 ) -> DataFrame:
-    """What the call list table holds after a range of days and a rerun of the last one."""
+    """What the call list table holds after publishing day by day and rerunning the last one.
+
+    The lists of the range are computed together, which reads each input once.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs.in_scratch(spark)
-    for dates in (run_dates, run_dates.last):
-        calling.publish_call_list(calling.build_call_list(inputs, dates), outputs, dates)
+    lists = calling.build_call_list(inputs, run_dates).sortWithinPartitions("score_date")
+    lists = as_scratch_table(lists, "call-lists")
+    for day in run_dates:
+        calling.publish_call_list(lists, outputs, day)
+    rerun = calling.build_call_list(inputs, run_dates.last)
+    calling.publish_call_list(rerun, outputs, run_dates.last)
     return outputs.dated(CALL_LIST).read().select(*listing.CALL_LIST_COLUMNS)
 
 
@@ -204,6 +213,18 @@ def cooling_hot_leads(
     return call_reports.cooling_hot_leads(listed, inputs.events, run_dates.last, min_days)
 
 
+def cross_broker_contacts(
+    spark: SparkSession, data_dir: str, max_gap_hours: float = MAX_CONTACT_GAP_HOURS
+) -> DataFrame:
+    """Calls to a customer whom another broker had just called, and whether either was listed."""
+    inputs = Inputs(spark, data_dir)
+    snapshots, customers = inputs.snapshots, listing.tax_ids(inputs.customers)
+    listed = listing.listed_leads(stage_scores(inputs.predictions), snapshots, customers, None)
+    return contacts.cross_broker_contacts(
+        dialled_calls(inputs.calls), snapshots, customers, listed, timedelta(hours=max_gap_hours)
+    )
+
+
 def _dedup_sources(inputs: Inputs, run_dates: RunDates) -> tuple[DataFrame, DataFrame, DataFrame]:
     return stage_scores(inputs.predictions, run_dates), inputs.snapshots, inputs.customers
 

@@ -47,9 +47,8 @@ def feature_matrix(
 def fitted_feature_matrix(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The feature matrix with a flag for every value in the training data, however rare."""
-    inputs = Inputs(spark, data_dir)
-    return features.build_matrix(inputs, run_date, vocabulary=features.fit_vocabulary(inputs))
+    """The feature matrix with sparse flags for every value in the training data, however many."""
+    return features.build_sparse_matrix(Inputs(spark, data_dir), run_date)
 
 
 def feature_store_refresh(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadrank.jobs import intake
-from leadrank.operators.activity import daily_activity
 from leadrank.operators.lead_files import LEAD_SCHEMA
 from leadrank.operators.profiling import key_audit
 from leadrank.operators.snapshots import state_periods
@@ -63,7 +62,7 @@ def daily_activity_merge(
     }
     for name in ("history", "run date", "next day", "next day", "later"):
         intake.merge_events(table, events.where(increments[name]), name)
-    return daily_activity(table.read())
+    return table.read()
 
 
 def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

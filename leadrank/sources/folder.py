@@ -37,6 +37,10 @@ class Folder:
     def first_match(self, pattern: str) -> str | None:
         return next(self._glob(pattern), None)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Make a finished file or folder appear under its final name in one step."""
         target = self._at(new_name)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadrank.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS
 from leadrank.sources.text_files import read_csv
 
-INPUT_FORMATS = ("parquet", "csv", "catalog")
+CSV, SINGLE_LINE_CSV = "csv", "single-line-csv"
+INPUT_FORMATS = ("parquet", CSV, SINGLE_LINE_CSV, "catalog")
 
 
 class Inputs:
@@ -16,26 +19,34 @@ class Inputs:
 
     ``location`` is a folder holding ``<table>.parquet`` or ``<table>.csv``, each a file or a
     folder of files, or the name of a database when ``input_format`` is ``catalog``.
+    ``single-line-csv`` promises that no value has a line break, so many tasks can share a file.
+    ``formats`` names the tables whose format is another.
     """
 
-    def __init__(self, spark: SparkSession, location: str, input_format: str = "parquet") -> None:
-        if input_format not in INPUT_FORMATS:
-            raise ValueError(f"input format {input_format!r} is not one of {INPUT_FORMATS}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        input_format: str = "parquet",
+        formats: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.location = location
-        self.input_format = input_format
+        self.formats = {**dict.fromkeys(INPUT_SCHEMAS, input_format), **(formats or {})}
+        if unknown := set(self.formats.values()) - set(INPUT_FORMATS):
+            raise ValueError(f"input format {unknown.pop()!r} is not one of {INPUT_FORMATS}")
 
     def table(self, name: str) -> DataFrame:
-        if self.input_format == "catalog":
+        if self.formats[name] == "catalog":
             found = self.spark.table(f"{self.location}.{name}")
             wanted = [column for column in INPUT_SCHEMAS[name].names if column in found.columns]
             return found.to(_declared(name, wanted))
-        if self.input_format == "csv":
-            return read_extract(self.spark, self.path(name), name)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        if self.formats[name] == "parquet":
+            return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        return read_extract(self.spark, self.path(name), name, self.formats[name] == CSV)
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}.{self.input_format}"
+        return f"{self.location}/{name}.{'parquet' if self.formats[name] == 'parquet' else 'csv'}"
 
     @property
     def leads(self) -> DataFrame:
@@ -73,6 +84,10 @@ class Inputs:
     def csv_lines(self) -> DataFrame:
         return self.table("lead_csv_lines")
 
+    @property
+    def calls(self) -> DataFrame:
+        return self.table("lead_calls")
+
 
 class CheckedInputs(Inputs):
     """Inputs for jobs that publish. They refuse a table that lacks a column.
@@ -81,7 +96,7 @@ class CheckedInputs(Inputs):
     """
 
     def table(self, name: str) -> DataFrame:
-        if self.input_format == "parquet":
+        if self.formats[name] == "parquet":
             stored = self.spark.read.parquet(self.path(name)).columns
             absent = set(INPUT_SCHEMAS[name].names) - set(stored) - OPTIONAL_COLUMNS
             if absent:
@@ -89,10 +104,10 @@ class CheckedInputs(Inputs):
         return super().table(name)
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV extract of an input table from any path, with the columns its header names."""
     header = spark.read.csv(path, header=True).columns
-    return read_csv(spark, path, _declared(table, header))
+    return read_csv(spark, path, _declared(table, header), multi_line)
 
 
 def across_all_cores(scan: DataFrame) -> DataFrame:

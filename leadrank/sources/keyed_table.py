@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadrank.operators.grouping import first_per_group, only_keys, union_all
 from leadrank.sources.folder import Folder
-from leadrank.sources.scratch import materialize
 
-# Takes the stored rows of the touched partitions and the changes; gives their new content.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces the rows of each key, from any consecutive batches, to the one that stands for them.
+Resolve = Callable[[DataFrame], DataFrame]
 
-LEAD_BUCKETS = 8
+# An optional column of upserted rows: true removes the key from the table.
+DELETED = "_deleted"
+BATCH = "_batch"
+
+MAX_BATCHES = 8
 
 
 class Delivery(NamedTuple):
@@ -31,86 +35,82 @@ class Delivery(NamedTuple):
 class _Commit:
     version: int = 0
     schema: dict | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
+    batches: list[str] = field(default_factory=list)
     deliveries: dict[str, int] = field(default_factory=dict)
 
 
-def lead_bucket(buckets: int = LEAD_BUCKETS) -> Column:
-    """A partitioning for tables keyed by lead. A table must keep its bucket count for life."""
-    return F.pmod(F.hash("lead_id"), F.lit(buckets))
+def newest(key: Sequence[str]) -> Resolve:
+    """For tables in which a key's latest row replaces the earlier ones."""
+    return lambda rows: first_per_group(rows, key, [F.desc(BATCH)])
 
 
 class KeyedTable:
-    """Upserts by rewriting only the partitions that a batch of changes touches.
+    """An upsert writes only its own rows, and reading resolves each key's rows to one.
 
-    ``partition`` must depend on the key alone and have few values, such as a date or a hash
-    bucket. Rewritten partitions go to a new folder and a small commit note then points at them,
-    so a job that dies half-way leaves the table as it was. One job writes at a time.
+    A batch goes to a new folder and a small commit note then lists it, so a job that dies half-way
+    leaves the table as it was. Once there are many batches, those of similar size are merged, which
+    rewrites a row only a logarithmic number of times. One job writes at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str, resolve: Resolve) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        # A partition's name in the folder, which Spark then has no reason to escape.
-        self.partition = F.regexp_replace(F.concat_ws("", F.lit("p"), partition), r"[^\w-]", "_")
+        self._resolve = resolve
         self._known: _Commit | None = None
+        self._superseded: list[str] = []
 
     def exists(self) -> bool:
-        return self._latest().schema is not None
+        return bool(self._latest().batches)
+
+    def has(self, delivery: Delivery) -> bool:
+        return delivery.number <= self._latest().deliveries.get(delivery.source, -1)
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or only the rows that match ``keys``, which spares resolving the rest."""
         commit = self._latest()
-        if commit.schema is None:
+        if not commit.batches:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        return self._scan(StructType.fromJson(commit.schema), list(commit.partitions.values()))
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        delivery: Delivery | None = None,
-    ) -> None:
-        """Add rows; ``resolve`` reduces a key's stored and new rows to the one to keep."""
-        self.merge(rows, lambda stored, new: resolve(stored.unionByName(new)), delivery)
-
-    def replace_rows(self, rows: DataFrame, key: list[str]) -> None:
-        """Insert rows, one per non-null key, in place of any stored row with the same key."""
-        self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
-
-    def merge(self, changes: DataFrame, combine: Combine, delivery: Delivery | None = None) -> None:
-        """Apply changes. A named delivery is applied once, however often it is sent."""
-        current = self._latest()
-        if delivery and delivery.number <= current.deliveries.get(delivery.source, -1):
+        return _live(self._merged(commit.schema, commit.batches, keys)).drop(DELETED)
+
+    def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+        """Add rows. A named delivery is applied once, however often it is sent."""
+        if delivery and self.has(delivery):
             return
-        changes = materialize(changes)
-        touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
-        stored = self._scan(
-            StructType.fromJson(current.schema) if current.schema else changes.schema,
-            [name for part, name in current.partitions.items() if part in touched],
-        )
-        merged = combine(stored, changes)
-        kept = {part: name for part, name in current.partitions.items() if part not in touched}
-        commit = _Commit(
-            version=current.version + 1,
-            schema=merged.schema.jsonValue(),
-            partitions=kept | self._write(merged, touched),
-            deliveries=current.deliveries | dict([delivery] if delivery else []),
-        )
+        current, reduced = self._latest(), self._reduced([rows])
+        schema = reduced.schema.jsonValue()
+        batches, superseded = self._compacted(schema, [*current.batches, self._write(reduced)])
+        deliveries = current.deliveries | dict([delivery] if delivery else [])
+        commit = _Commit(current.version + 1, schema, batches, deliveries)
         self.folder.write_note(_note_of(commit.version), asdict(commit))
-        self._discard_superseded(current)
-
-    def _scan(self, schema: StructType, names: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(self.folder / name for name in names))
-
-    def _write(self, rows: DataFrame, parts: set[str]) -> dict[str, str]:
-        """Write partitions into a new folder and say where each non-empty one lies."""
-        batch = f"data/{uuid4().hex}"
-        names = {part: f"{batch}/part={part}" for part in parts}
-        for name in names.values():
-            self.folder.claim(name)
-        balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        balanced.write.parquet(self.folder / batch, partitionBy="part")
-        return {part: name for part, name in names.items() if self.folder.exists(name)}
+        # This run's own outdated files are freed one version late, for the sake of open readers.
+        for name in self._superseded:
+            self.folder.remove_if_claimed(name)
+        self._superseded = superseded
+
+    def _compacted(self, schema: dict, batches: list[str]) -> tuple[list[str], list[str]]:
+        """The batches to keep and to free. Merging starts at one that its successors outweigh."""
+        if len(batches) <= MAX_BATCHES:
+            return batches, []
+        sizes = list(map(self.folder.size, batches))
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = next(outgrown, len(batches) - 2)
+        merged = self._merged(schema, batches[first:])
+        return [*batches[:first], self._write(merged if first else _live(merged))], batches[first:]
+
+    def _merged(self, schema: dict, names: list[str], keys: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        batches = [reader.parquet(self.folder / name) for name in names]
+        return batches[0] if len(batches) == 1 and keys is None else self._reduced(batches, keys)
+
+    def _reduced(self, batches: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
+        rows = union_all(own.withColumn(BATCH, F.lit(number)) for number, own in enumerate(batches))
+        return self._resolve(rows if keys is None else only_keys(rows, keys)).drop(BATCH)
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"data/{uuid4().hex}"
+        self.folder.claim(name)
+        rows.write.parquet(self.folder / name)
+        return name
 
     def _latest(self) -> _Commit:
         """Lists the commits only once; after that it just looks for newer ones."""
@@ -121,12 +121,9 @@ class KeyedTable:
             self._known = _Commit(**self.folder.read_note(note))
         return self._known
 
-    def _discard_superseded(self, previous: _Commit) -> None:
-        """Free this run's own outdated files. The previous version stays for open readers."""
-        if previous.version > 1:
-            older = _Commit(**self.folder.read_note(_note_of(previous.version - 1)))
-            for name in set(older.partitions.values()) - set(previous.partitions.values()):
-                self.folder.remove_if_claimed(name)
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
 
 
 def _note_of(version: int) -> str:

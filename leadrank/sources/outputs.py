@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 
 from leadrank.sources.dated_table import DatedTable
-from leadrank.sources.keyed_table import KeyedTable
+from leadrank.sources.keyed_table import KeyedTable, Resolve
 from leadrank.sources.scratch import scratch_folder
 
 BEHAVIOR_SNAPSHOT = "behavior_snapshot"
@@ -47,5 +47,5 @@ class Outputs:
             self._dated[name] = DatedTable(self.spark, self.path(name), cluster_by, catalog_name)
         return self._dated[name]
 
-    def keyed(self, name: str, partition: Column) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), partition)
+    def keyed(self, name: str, resolve: Resolve) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), resolve)

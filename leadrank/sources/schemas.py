@@ -66,6 +66,9 @@ INPUT_SCHEMAS = {
         argument_date=DateType,
     ),
     "lead_csv_lines": _schema(line_id=LongType, file_name=StringType, line_text=StringType),
+    "lead_calls": _schema(
+        call_id=LongType, lead_id=StringType, called_at=TimestampNTZType, outcome=StringType
+    ),
 }
 
 # Scoring needs no label, and only the incremental jobs need to know when an event was loaded.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Headers, doubled inner quotes and no trimming. Null is an empty field and empty text is "".
@@ -15,27 +16,32 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks cannot be split, so its size bounds a reading task.
-ROWS_PER_CSV_FILE = 200_000
 
+def write_csv(rows: DataFrame, path: str) -> bool:
+    """Write CSV files with headers into a new folder, and say whether a value has a line break.
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_CSV_FILE) -> None:
-    """Write CSV files with headers into a new folder."""
-    rows.write.options(
+    There is one file per partition, and Spark sizes those by bytes.
+    """
+    text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    seen, breaks = Observation(), F.count_if(text.contains("\n") | text.contains("\r"))
+    rows.observe(seen, breaks.alias("n_breaks")).write.options(
         **CSV_DIALECT,
         lineSep="\n",
-        maxRecordsPerFile=rows_per_file,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     ).csv(path)
+    return seen.get.get("n_breaks") != 0
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with headers. A wrong header or an unreadable value fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
+    """Read CSV files with headers. A wrong header or an unreadable value fails the job.
+
+    ``multi_line`` allows line breaks inside values, at the price of one task per file.
+    """
     return spark.read.options(**CSV_DIALECT).csv(
         path,
         schema=schema,
-        multiLine=True,
+        multiLine=multi_line,
         enforceSchema=False,
         mode="FAILFAST",
         # With the default marker, "" would be read as null too. No value can equal this one.

@@ -15,12 +15,14 @@ from leadrank.operators.call_timing import calls
 from leadrank.operators.grouping import stack_rows
 from leadrank.operators.snapshots import LEAD_DAY, active_leads
 from leadrank.operators.staging import stage_scores
-from leadrank.sources.dated_table import DatedTable
 from leadrank.sources.keyed_table import Delivery, KeyedTable
+from leadrank.sources.scratch import materialize
+from leadrank.sources.tallied_table import TalliedTable
 from leadrank.streaming.sinks import append_by_date, each_batch
 
 SURGE_WINDOW_DAYS = 7
 MIN_SURGE_ENGAGEMENTS = 5
+SURGE_KEY = ["lead_id", "window_end"]
 
 
 def land_events(events: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -32,18 +34,20 @@ def maintain_behavior_snapshot(
     events: DataFrame,
     snapshots: DataFrame,
     run_date: date,
-    tallies: KeyedTable,
-    published: DatedTable,
+    features: TalliedTable,
     checkpoint: str,
 ) -> DataStreamWriter:
-    """Add each batch to the stored tallies, then republish the run date's snapshot from them."""
-    tally = snapshot_tally()
-    active = active_leads(snapshots, run_date)
+    """Store every active lead once, then renew the features of the leads in each batch."""
+
+    def of_active_leads(tallies: DataFrame) -> DataFrame:
+        stored = materialize(tallies)
+        return snapshot_rows(stored, features.read(stored.select(*LEAD_DAY)).select(*LEAD_DAY))
 
     def absorb(batch: DataFrame, delivery: Delivery) -> None:
-        new = tally.start(batch, LEAD_DAY)
-        tallies.upsert(new, lambda partials: tally.merge(partials, LEAD_DAY), delivery)
-        published.replace(snapshot_rows(tally.finish(tallies.read(), LEAD_DAY), active), run_date)
+        no_events = snapshot_tally().of(batch.limit(0), LEAD_DAY)
+        active = snapshot_rows(no_events, active_leads(snapshots, run_date))
+        features.upsert(active, Delivery("active leads"))
+        features.absorb(batch, delivery, of_active_leads)
 
     return each_batch(events_per_run_date(events, run_date, ["channel"]), absorb, checkpoint)
 
@@ -89,7 +93,7 @@ def flag_engagement_surges(
         .select("lead_id", stack_rows(windows))
         .where(F.col("n_engagements") >= max(min_engagements, 1))
     )
-    return _store_updates(flagged, surges, ["lead_id", "window_end"], checkpoint)
+    return _store_updates(flagged, surges, checkpoint)
 
 
 def match_hot_lead_calls(
@@ -122,16 +126,16 @@ def match_hot_lead_calls(
             F.min(called_on).alias("first_call_date"),
         )
     )
-    matched = days.where("hot").withColumn("score_date", utc_date(F.col("day"))).drop("day", "hot")
-    return _store_updates(matched, matches, ["lead_id", "score_date"], checkpoint)
+    dated = days.withColumn("day", utc_date(F.col("day"))).withColumnRenamed("day", "score_date")
+    matched = dated.where("hot").drop("hot")
+    return _store_updates(matched, matches, checkpoint)
 
 
 def _forgetting(rows: DataFrame, max_delay_days: int | None) -> DataFrame:
     return rows if max_delay_days is None else rows.withWatermark("day", f"{max_delay_days} days")
 
 
-def _store_updates(
-    aggregates: DataFrame, table: KeyedTable, key: list[str], checkpoint: str
-) -> DataStreamWriter:
-    writer = each_batch(aggregates, lambda batch, _: table.replace_rows(batch, key), checkpoint)
+def _store_updates(aggregates: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
+    """A repeated batch is stored again, harmlessly, as the state store needs it to be computed."""
+    writer = each_batch(aggregates, lambda batch, _: table.upsert(batch), checkpoint)
     return writer.outputMode("update")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leadrank.domain import DateRange
-from leadrank.operators.dedup import TAX_ID_DAY, best_per_tax_id, customer_winners
-from leadrank.operators.staging import latest_scores, stage_scores, valid_predictions
+from leadrank.functions.dates import within
+from leadrank.operators.dedup import TAX_ID_DAY, customer_winners
+from leadrank.operators.grouping import narrowed_to
+from leadrank.operators.staging import stage_scores, valid_predictions
 from leadrank.sources.inputs import Inputs
 from leadrank.sources.keyed_table import Delivery, KeyedTable
 from leadrank.sources.scratch import materialize
@@ -37,11 +39,7 @@ def maintain_latest_scores(
     predictions: DataFrame, latest: KeyedTable, checkpoint: str
 ) -> DataStreamWriter:
     """Keep each lead's newest valid document."""
-
-    def store(batch: DataFrame, delivery: Delivery) -> None:
-        latest.upsert(batch, latest_scores, delivery)
-
-    return each_batch(valid_predictions(predictions), store, checkpoint)
+    return each_batch(valid_predictions(predictions), latest.upsert, checkpoint)
 
 
 def maintain_customer_winners(
@@ -50,15 +48,16 @@ def maintain_customer_winners(
     """Keep the best lead of each date and tax id.
 
     Snapshots and customers are opened anew for every batch, so a long-running stream sees each
-    day's snapshot once it is there.
+    day's snapshot once it is there. A small batch shuffles only the rows of theirs that it needs.
     """
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         staged = materialize(batch)
         first, last = staged.agg(F.min("score_date"), F.max("score_date")).first()
-        # The batch's dates limit the snapshots that are read; an empty batch matches none anyway.
-        dates = DateRange(first, last) if first else None
-        best = customer_winners(staged, inputs.snapshots, inputs.customers, dates)
-        winners.upsert(best.select(*WINNER_COLUMNS), best_per_tax_id, delivery)
+        seen = within("partition_date", DateRange(first, last).shifted(-1)) if first else "false"
+        snapshots = narrowed_to(inputs.snapshots.where(seen), staged.select("lead_id").distinct())
+        customers = narrowed_to(inputs.customers, snapshots.select("customer_id").distinct())
+        best = customer_winners(staged, snapshots, customers, None)
+        winners.upsert(best.select(*WINNER_COLUMNS), delivery)
 
     return each_batch(stage_scores(predictions), store, checkpoint)

@@ -70,6 +70,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ]
         return ",".join(fields)
 
+    def call(call_id: int) -> tuple:
+        moment = datetime.combine(days_ago(dice.randint(-9, 12)), time(pick([0, 3, 9, 12, 21, 23])))
+        outcome = code("CALL_ANSWERED CALL_MISSED CALL_MISSED VOICEMAIL_LEFT")
+        return call_id, some_lead(), pick([moment] * 9 + [moment.replace(second=59), None]), outcome
+
     homes = {lead: dominated(3, [*range(100), None, 999]) for lead in LEAD_IDS}
     header = "lead_id,last_contact_date,n_contacts_total,total_premium_brl,converted"
     return {
@@ -146,4 +151,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (number, f"leads_{number % 3}.csv", line)
             for number, line in enumerate([header, "", *(csv_line() for _ in range(300))])
         ],
+        "lead_calls": with_repeats([call(call_id) for call_id in range(1200)]),
     }

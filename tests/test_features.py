@@ -10,7 +10,16 @@ from leadrank.operators.rfm import RFM_FEATURES, rfm_features
 from leadrank.operators.vocabulary import Vocabulary, flag_column
 from leadrank.plans.features import queries
 from leadrank.sources.inputs import Inputs
-from tests.support import TODAY, assert_same_rows, by_lead, days_ago, frame, run_sql, table
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    by_lead,
+    days_ago,
+    frame,
+    run_sql,
+    table,
+    write_tables,
+)
 
 
 def matrix_of(spark, leads, **options):
@@ -98,17 +107,23 @@ def test_flag_columns_never_clash():
     assert all(name.isidentifier() and len(name) < 64 for name in names)
 
 
-def test_an_oversized_vocabulary_is_refused(spark):
-    entries = frame(spark, prefix=["seg_"] * 3, category=["a", "b", "c"])
-    with pytest.raises(ValueError, match="more than 2"):
-        Vocabulary.from_table(entries, max_columns=2)
+def test_a_models_flag_columns_go_to_the_most_common_values(spark):
+    entries = frame(spark, prefix=["seg_"] * 3, category=["a", "b", "c"], n_leads=[5, 1, 9])
+    assert Vocabulary.from_table(entries, n_columns=2) == Vocabulary((), ("a", "c"), ())
 
 
 def test_a_fitted_matrix_flags_every_training_value(spark, awkward_dir):
     matrix = by_lead(queries.fitted_feature_matrix(spark, awkward_dir))
     held = set(run_sql(awkward_dir, "lead_categories")[1])
     vocabulary = run_sql(awkward_dir, "category_vocabulary")[1]
-    assert "PET" in fit_vocabulary(Inputs(spark, awkward_dir)).products
+    assert "PET" in fit_vocabulary(Inputs(spark, awkward_dir), len(vocabulary)).products
     for prefix, category, *_ in vocabulary:
         for lead, row in matrix.items():
-            assert (row[flag_column(prefix, category)] == 1) == ((lead, prefix, category) in held)
+            assert (prefix + category in row.flags) == ((lead, prefix, category) in held)
+
+
+def test_thousands_of_categories_still_give_a_fitted_matrix(spark, tmp_path):
+    leads = [(f"L{number}", None, None, None, 0) for number in range(3000)]
+    tables = write_tables(tmp_path, leads=leads, lead_crm=[(row[0], row[0]) for row in leads])
+    rows = queries.fitted_feature_matrix(spark, tables).select("lead_id", "flags", "n_flag_columns")
+    assert_same_rows(rows, [(row[0], [f"seg_{row[0]}"], 3000) for row in leads])

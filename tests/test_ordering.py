@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leadrank.operators.grouping import broadcast_if_small, salted_lookup, top_per_group
-from leadrank.operators.ordering import running_totals, with_position, with_rank
+from leadrank.operators.ordering import running_totals, with_position, with_previous, with_rank
 from tests.support import assert_same_rows, frame, physical_plan
 
 ROWS = 3000
@@ -80,3 +80,9 @@ def test_only_a_side_within_its_bound_is_broadcast(spread_out, skewed):
     side = spread_out.range(10)
     assert "Broadcast" in physical_plan(skewed.join(broadcast_if_small(side, 10), "id"))
     assert "Broadcast" not in physical_plan(skewed.join(broadcast_if_small(side, 9), "id"))
+
+
+def test_previous_rows_match_lag(skewed):
+    plain = F.lag("amount").over(Window.partitionBy("team").orderBy("score", "id"))
+    found = with_previous(skewed, "before", ["score", "id"], ["team"])
+    assert_same_rows(found.select("id", "before.amount"), skewed.select("id", plain))

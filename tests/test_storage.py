@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadrank.domain import DateRange
+from leadrank.sources import keyed_table
 from leadrank.sources.dated_table import DatedTable, NotPublished
 from leadrank.sources.folder import Folder
 from leadrank.sources.inputs import Inputs
-from leadrank.sources.keyed_table import Delivery, KeyedTable
+from leadrank.sources.keyed_table import DELETED, Delivery, KeyedTable, newest
 from leadrank.sources.scratch import checkpoint_root
 from leadrank.sources.text_files import read_csv, write_csv
 from tests.support import TODAY, assert_same_rows, days_ago, frame
@@ -111,26 +112,39 @@ def total_per_key(rows):
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), F.col("key") % 2)
-    table.upsert(frame(spark, key=[1, 2, 3], amount=[1, 1, 1]), total_per_key)
-    before = set(table.read().inputFiles())
-    table.upsert(frame(spark, key=[3], amount=[5]), total_per_key)
-    assert len(before & set(table.read().inputFiles())) == 1
-    assert_same_rows(table.read(), [(1, 1), (2, 1), (3, 6)])
+def stored_rows(files):
+    return sum(pq.ParquetFile(path).metadata.num_rows for path in files)
 
 
-def test_any_value_can_name_a_partition(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), F.col("key"))
-    for _ in range(2):
-        table.upsert(frame(spark, key=HARD_TEXT, amount=[1] * len(HARD_TEXT)), total_per_key)
-    assert_same_rows(table.read(), [(key, 2) for key in HARD_TEXT])
+def test_an_upsert_writes_only_its_own_rows_and_doubles_no_key(spark, spread_out, tmp_path):
+    seed = spark.range(20_000).select(F.col("id").alias("key"), F.lit(1).alias("amount"))
+    KeyedTable(spark, str(tmp_path), total_per_key).upsert(seed)
+    before = data_files(tmp_path)
+    reopened = KeyedTable(spread_out, str(tmp_path), total_per_key)
+    reopened.upsert(frame(spread_out, key=range(0, 20_000, 200), amount=[5] * 100))
+    assert before < data_files(tmp_path) and stored_rows(data_files(tmp_path) - before) == 100
+    assert_same_rows(reopened.read().groupBy("amount").count(), [(1, 19_900), (6, 100)])
+    assert_same_rows(reopened.read(frame(spread_out, key=[200, 201, -1])), [(200, 6), (201, 1)])
+
+
+def test_compaction_spares_a_large_batch_and_keeps_deletions(spark, tmp_path, monkeypatch):
+    def rows(keys, value, deleted=False):
+        return frame(spark, key=keys, value=[value] * len(keys), **{DELETED: [deleted] * len(keys)})
+
+    monkeypatch.setattr(keyed_table, "MAX_BATCHES", 2)
+    table = KeyedTable(spark, str(tmp_path), newest(["key"]))
+    table.upsert(rows(range(5000), "seed"))
+    seeded = set(table.read().inputFiles())
+    for batch in (rows([1, 2], "old"), rows([2, 3], "gone", True), rows([1], "new")):
+        table.upsert(batch)
+    assert seeded < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read().where("key < 5"), [(0, "seed"), (1, "new"), (4, "seed")])
 
 
 def test_a_failed_delivery_changes_nothing_and_counts_once_when_retried(spark, tmp_path):
     def deliver(number, resolve=total_per_key):
-        table = KeyedTable(spark, str(tmp_path), F.col("key"))
-        table.upsert(frame(spark, key=[1], amount=[1]), resolve, Delivery("feed", number))
+        table = KeyedTable(spark, str(tmp_path), resolve)
+        table.upsert(frame(spark, key=[1], amount=[1]), Delivery("feed", number))
         return table.read()
 
     def fail(rows):
@@ -143,14 +157,16 @@ def test_a_failed_delivery_changes_nothing_and_counts_once_when_retried(spark, t
         assert_same_rows(deliver(number), [(1, 2)])
 
 
-def test_a_run_frees_its_own_old_versions_and_no_others(spark, tmp_path):
+def test_a_run_frees_its_own_old_versions_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BATCHES", 1)
     rows = frame(spark, key=[1], amount=[1])
-    KeyedTable(spark, str(tmp_path), F.col("key")).upsert(rows, total_per_key)
+    KeyedTable(spark, str(tmp_path), total_per_key).upsert(rows)
     earlier = data_files(tmp_path)
-    table = KeyedTable(spark, str(tmp_path), F.col("key"))
+    table = KeyedTable(spark, str(tmp_path), total_per_key)
     for _ in range(4):
-        table.upsert(rows, total_per_key)
-    assert earlier < data_files(tmp_path) and len(data_files(tmp_path)) == 3
+        table.upsert(rows)
+    assert earlier < data_files(tmp_path)
+    assert len(data_files(tmp_path) - earlier) == 3, "the last merge and the two that it came from"
     assert_same_rows(table.read(), [(1, 5)])
 
 
@@ -162,16 +178,26 @@ def test_a_note_is_never_overwritten(spark, tmp_path):
     assert folder.read_note("notes/first") == {"text": "é"}
 
 
-def test_csv_files_give_back_every_value(spread_out, tmp_path):
-    count = len(HARD_TEXT)
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_files_give_back_every_value(spread_out, tmp_path, multi_line):
+    texts = [text for text in HARD_TEXT if multi_line or "\r" not in (text or "")]
     rows = frame(
         spread_out,
-        first=HARD_TEXT,
-        amount=([None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324] * count)[:count],
-        last=HARD_TEXT,
+        first=texts,
+        amount=([None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324] * 3)[: len(texts)],
+        last=texts,
     ).withColumn("at", F.lit("2018-11-04 00:30:00.123456").cast("timestamp_ntz"))
-    write_csv(rows, f"{tmp_path}/rows", rows_per_file=4)
-    assert_same_rows(read_csv(spread_out, f"{tmp_path}/rows", rows.schema), rows)
+    assert write_csv(rows.repartition(3), f"{tmp_path}/rows") == multi_line
+    assert_same_rows(read_csv(spread_out, f"{tmp_path}/rows", rows.schema, multi_line), rows)
+
+
+def test_one_file_of_single_lines_is_read_by_several_tasks(spark, tmp_path):
+    Path(tmp_path, "leads.csv").write_text("\n".join(["lead_id", *map(str, range(9000))]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    leads = Inputs(session, str(tmp_path), "single-line-csv").leads
+    assert leads.rdd.getNumPartitions() > 3
+    assert_same_rows(leads, [(str(number),) for number in range(9000)])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from leadrank.sources.dated_table import DatedTable
-from leadrank.sources.keyed_table import KeyedTable, lead_bucket
+from leadrank.operators.behavior_snapshot import snapshot_tally
+from leadrank.operators.snapshots import LEAD_DAY
+from leadrank.operators.staging import latest_scores
+from leadrank.sources.keyed_table import KeyedTable, newest
+from leadrank.sources.tallied_table import TalliedTable
 from leadrank.streaming import events, scores
 from leadrank.streaming.arrivals import arriving
 from tests.support import TODAY, assert_same_rows, by_lead, days_ago, document, table
@@ -28,22 +30,20 @@ def catch_up(writer):
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-class UnreachableTable(DatedTable):
-    def replace(self, rows, dates):
-        raise OSError("storage is unreachable")
+class UnreachableTable(TalliedTable):
+    def upsert(self, rows, delivery):
+        if not self.has(delivery):
+            raise OSError("storage is unreachable")
 
 
 def test_a_batch_that_fails_after_being_tallied_is_not_counted_twice(spark, tmp_path, arrive):
     snapshots = table(spark, "dim_leads", [(lead, 1, "NEW", days_ago(1)) for lead in "ab"])
 
-    def run(rows, kind=DatedTable):
-        published = kind(spark, f"{tmp_path}/snapshot")
-        tallies = KeyedTable(spark, f"{tmp_path}/tallies", lead_bucket())
+    def run(rows, kind=TalliedTable):
+        features = kind(spark, f"{tmp_path}/features", snapshot_tally(), LEAD_DAY)
         stream, state = arrive("lead_events", rows), f"{tmp_path}/state"
-        catch_up(
-            events.maintain_behavior_snapshot(stream, snapshots, TODAY, tallies, published, state)
-        )
-        return {lead: row.w7d_n_events for lead, row in by_lead(published.read()).items()}
+        catch_up(events.maintain_behavior_snapshot(stream, snapshots, TODAY, features, state))
+        return {lead: row.w7d_n_events for lead, row in by_lead(features.read()).items()}
 
     assert run([("a", TODAY)]) == {"a": 1, "b": None}
     with pytest.raises(StreamingQueryException, match="unreachable"):
@@ -68,7 +68,7 @@ def test_a_landed_batch_whose_commit_was_lost_is_not_landed_twice(spark, tmp_pat
 
 
 def test_an_older_document_never_replaces_a_newer_one(spark, tmp_path, arrive):
-    latest = KeyedTable(spark, f"{tmp_path}/latest", lead_bucket())
+    latest = KeyedTable(spark, f"{tmp_path}/latest", latest_scores)
     for score, stamp in [(0.2, "T06:00:00.000001Z"), (0.9, "T08:00:00+02:00")]:
         stream = arrive("raw_predictions", [(document("a", score, f"{TODAY}{stamp}"),)])
         catch_up(scores.maintain_latest_scores(stream, latest, f"{tmp_path}/state"))
@@ -76,7 +76,7 @@ def test_an_older_document_never_replaces_a_newer_one(spark, tmp_path, arrive):
 
 
 def test_two_streams_do_not_mistake_each_others_batches_for_their_own(spark, tmp_path, arrive):
-    latest = KeyedTable(spark, f"{tmp_path}/latest", lead_bucket())
+    latest = KeyedTable(spark, f"{tmp_path}/latest", latest_scores)
     for lead in "ab":
         stream = arrive("raw_predictions", [(document(lead, 0.5),)])
         catch_up(scores.maintain_latest_scores(stream, latest, f"{tmp_path}/state-{lead}"))
@@ -84,7 +84,7 @@ def test_two_streams_do_not_mistake_each_others_batches_for_their_own(spark, tmp
 
 
 def test_calls_are_matched_whichever_side_arrives_first(spark, tmp_path, arrive):
-    matches = KeyedTable(spark, f"{tmp_path}/matches", F.col("score_date"))
+    matches = KeyedTable(spark, f"{tmp_path}/matches", newest(LEAD_DAY))
     for scored_lead, called_lead in ("ab", "ba"):
         hot = arrive("raw_predictions", [(document(scored_lead, 0.9),)] * 2)
         made = [(called_lead, days_ago(age), "CALL_ANSWERED") for age in (1, -1, -2)]
@@ -97,7 +97,7 @@ def test_calls_are_matched_whichever_side_arrives_first(spark, tmp_path, arrive)
 def test_late_engagements_count_unless_a_delay_is_set(
     spark, tmp_path, arrive, max_delay_days, flagged
 ):
-    surges = KeyedTable(spark, f"{tmp_path}/surges", lead_bucket())
+    surges = KeyedTable(spark, f"{tmp_path}/surges", newest(events.SURGE_KEY))
     for lead, age in [("new", 0), ("old", 200)]:
         stream = arrive("lead_events", [(lead, days_ago(age), "QUOTE_VIEWED")] * 2)
         catch_up(
