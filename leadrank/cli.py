@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from leadrank.domain import DateRange
 from leadrank.jobs import calling, daily, features, intake, modelling, streams
-from leadrank.model import ModelSettings, PropensityModel, TooFewExamples
+from leadrank.model import ModelSettings, ModelStore, PropensityModel, TooFewExamples
 from leadrank.operators.vocabulary import MAIN_CODES
 from leadrank.plans.catalog import named_queries
 from leadrank.session import build_session
@@ -73,12 +73,21 @@ def _daily_with_model(spark: SparkSession, options: Namespace) -> None:
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train and save a model, and print its thresholds."""
     inputs = _inputs(spark, options)
-    vocabulary = features.fit_vocabulary(inputs) if options.fit_vocabulary else MAIN_CODES
+    n_flags = options.fit_vocabulary
+    vocabulary = features.fit_vocabulary(inputs, n_flags) if n_flags else MAIN_CODES
     matrix = features.build_matrix(inputs, options.date, vocabulary=vocabulary)
     model = modelling.train_and_save(matrix, options.model, options.settings, vocabulary)
     print(json.dumps(asdict(model.thresholds)))
 
 
+def _retrain(spark: SparkSession, options: Namespace) -> None:
+    """Train a new version on the leads and the lead files, make it current and print its folder."""
+    choices = {"settings": options.settings, "input_format": options.input_format}
+    folders = options.input, options.models
+    modelling.retrain(spark, *folders, options.date, options.version, **choices)
+    print(ModelStore(spark, options.models).path(options.version))
+
+
 def _evaluate(spark: SparkSession, options: Namespace) -> None:
     """Print a saved model's ranking quality on the labelled leads of the input."""
     model = PropensityModel.load(spark, options.model)
@@ -195,7 +204,10 @@ def _parser() -> ArgumentParser:
     with_model.add_argument("--model-version", default=modelling.FIRST_VERSION)
     train = add("train", _train, *reads, tunes)
     train.add_argument("--model", required=True, help="new folder to save the model in")
-    train.add_argument("--fit-vocabulary", action="store_true", help="flag every value in the data")
+    train.add_argument("--fit-vocabulary", type=int, metavar="N", help="flag the N commonest codes")
+    retrain = add("retrain", _retrain, *reads, tunes)
+    retrain.add_argument("--models", required=True, help="folder that holds all versions")
+    retrain.add_argument("--version", required=True, help="name of the new version")
     add("evaluate", _evaluate, *reads).add_argument("--model", required=True)
     add("features", _features, *reads, *writes).add_argument("--since", type=date.fromisoformat)
     add("export", _export, *writes)

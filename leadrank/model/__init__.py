@@ -2,11 +2,13 @@
 
 from leadrank.model.propensity import PropensityModel
 from leadrank.model.settings import ModelSettings
+from leadrank.model.store import ModelStore
 from leadrank.model.training import PropensityEstimator
 from leadrank.model.training_set import TooFewExamples, TrainingSet
 
 __all__ = [
     "ModelSettings",
+    "ModelStore",
     "PropensityEstimator",
     "PropensityModel",
     "TooFewExamples",

@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import wraps
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadrank.concurrency import run_each
 from leadrank.domain import LABEL
-from leadrank.functions.scoring import is_labelled
 from leadrank.jobs import modelling
 from leadrank.jobs.daily import run_daily_with_model
 from leadrank.jobs.features import build_matrix
 from leadrank.model import (
     ModelSettings,
+    ModelStore,
     PropensityEstimator,
     PropensityModel,
     TooFewExamples,
@@ -41,6 +43,10 @@ from leadrank.sources.scratch import materialize, scratch_folder
 Query = Callable[..., DataFrame]
 
 DEFAULTS = ModelSettings()
+# Few trees and no sampling, so that every figure of every node can be recomputed from the leads.
+AUDITABLE = ModelSettings(learning_rate=0.3, row_sampling=1, feature_sampling=1)
+SECOND_VERSION = "v2"
+RETRAIN_AFTER_DAYS = 2
 SEARCHED_WEIGHTS = (1, 24, 30)
 SEARCHED_DEPTHS = (3, 6)
 
@@ -80,12 +86,11 @@ def train_model(
     settings: ModelSettings = DEFAULTS,
 ) -> DataFrame:
     """Train and save the model; return its score for each training lead and its thresholds."""
-    matrix = _stored_matrix(spark, data_dir, run_date)
-    model = modelling.train_and_save(matrix, scratch_folder(spark, "model"), settings)
-    scored = model.transform(matrix.where(is_labelled()))
-    return scored.select("lead_id", LABEL, "propensity_score").withColumns(
-        model.threshold_columns()
-    )
+    matrix = build_matrix(Inputs(spark, data_dir), run_date)
+    model, scored = PropensityEstimator(settings).fit_and_score(matrix)
+    model.save(spark, scratch_folder(spark, "model"))
+    scored = scored.withColumnRenamed("score", "propensity_score")
+    return scored.withColumns(model.threshold_columns())
 
 
 @_empty_without_model(
@@ -247,6 +252,63 @@ def class_weight_search(
     return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
 
+@_empty_without_model(
+    "boosting_round int, node_id bigint, feature string, split_value double, n_leads bigint",
+    "cover",
+    "gain",
+    "leaf_value",
+)
+def boosted_tree_table(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    settings: ModelSettings = AUDITABLE,
+) -> DataFrame:
+    """Every node of an uncalibrated ensemble as a published table, for audits and SQL scoring.
+
+    Node ``n`` sends a lead to ``2n`` if its feature is at most the split value, else to ``2n + 1``.
+    The leaf values that a lead reaches add up to its log-odds.
+    """
+    matrix = build_matrix(Inputs(spark, data_dir), run_date)
+    return modelling.publish_tree_table(matrix, scratch_folder(spark, "tree-table"), settings)
+
+
+@_empty_without_model(
+    "lead_id string, converted int, score_old double, score_new double, tier_old string, "
+    "tier_new string, t50_old double, t90_old double, t50_new double, t90_new double"
+)
+def model_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    settings: ModelSettings = DEFAULTS,
+    days_later: int = RETRAIN_AFTER_DAYS,
+) -> DataFrame:
+    """Each lead's score and tier under the run date's model and one retrained on the lead files.
+
+    Both versions are loaded from one store and score the features of the later date.
+    """
+    folder, later = scratch_folder(spark, "models"), run_date + timedelta(days_later)
+    store = ModelStore(spark, folder)
+
+    def train_old() -> None:
+        matrix = build_matrix(Inputs(spark, data_dir), run_date)
+        modelling.train_and_save(matrix, store.path(modelling.FIRST_VERSION), settings)
+
+    def train_new() -> DataFrame:
+        return modelling.retrain(spark, data_dir, folder, later, SECOND_VERSION, settings=settings)
+
+    _, rows = run_each(spark, call, [train_old, train_new])
+    models = {"old": store.load(modelling.FIRST_VERSION), "new": store.load()}
+    tiers, cut_offs = {}, {}
+    for age, model in models.items():
+        rows = model.transform(rows).withColumnRenamed("propensity_score", f"score_{age}")
+        tiers[f"tier_{age}"] = model.thresholds.tier(F.col(f"score_{age}"))
+        for name, value in model.threshold_columns("t50", "t90").items():
+            cut_offs[f"{name}_{age}"] = value
+    return rows.select("lead_id", LABEL, "score_old", "score_new").withColumns(tiers | cut_offs)
+
+
 def _stored_matrix(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     """The feature matrix, computed once for both training and scoring."""
     return materialize(build_matrix(Inputs(spark, data_dir), run_date))

@@ -8,7 +8,7 @@ from leadrank.jobs import intake, streams
 from leadrank.jobs.daily import run_daily
 from leadrank.operators.call_list import CALL_LIST_COLUMNS
 from leadrank.plans.catalog import named_queries
-from leadrank.sources.outputs import BEHAVIOR_SNAPSHOT, CALL_LIST, Outputs
+from leadrank.sources.outputs import BEHAVIOR_SNAPSHOT, CALL_LIST, STAGED_SCORES, Outputs
 from tests.support import TODAY, assert_same_rows, by_lead, days_ago, document, run_sql, table
 
 
@@ -33,6 +33,13 @@ def test_a_stopped_run_continues_and_a_finished_one_starts_afresh(spark, sample_
     assert_same_rows(outputs.dated(CALL_LIST).read(), run_sql(sample_dir, "call_list")[1])
 
 
+def test_the_staged_view_exists_after_a_restart_behind_its_step(spark, sample_dir, tmp_path):
+    run_daily(spark, sample_dir, str(tmp_path), TODAY, stop_after=STAGED_SCORES)
+    restarted = spark.newSession()
+    run_daily(restarted, sample_dir, str(tmp_path), TODAY)
+    assert restarted.table(STAGED_SCORES).count() == len(run_sql(sample_dir, STAGED_SCORES)[1])
+
+
 def test_a_renamed_input_column_stops_the_run_before_it_publishes(spark, tmp_path):
     events = table(spark, "lead_events", [("a", TODAY)]).withColumnRenamed("event_type", "kind")
     events.write.parquet(f"{tmp_path}/lead_events.parquet")
@@ -58,7 +65,7 @@ def test_daily_runs_into_a_database_keep_a_week_of_lists(spark, sample_dir, tmp_
 def test_a_saved_model_drives_the_day_through_to_the_crm(spark, awkward_dir, tmp_path, capsys):
     source, model = ["--input", awkward_dir, "--date", TODAY], ["--model", tmp_path / "model"]
     quick = json.dumps({"max_rounds": 5, "folds": 2, "max_depth": 2})
-    run_command("train", *source, *model, "--fit-vocabulary", "--settings", quick)
+    run_command("train", *source, *model, "--fit-vocabulary", 99, "--settings", quick)
     run_command("evaluate", *source, *model)
     run_command("daily-with-model", *source, *model, "--output", tmp_path, "--model-version", "v2")
     run_command("export", "--output", tmp_path, "--date", TODAY)
