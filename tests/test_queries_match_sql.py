@@ -1,17 +1,44 @@
 """Every query with a plain SQL statement returns exactly that statement's rows."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from leadrank.concurrency import run_each
 from leadrank.plans import plain_sql
 from leadrank.plans.catalog import TOPICS, named_queries
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, run_sql
 
 STATED = {
     topic: {name: query for name, query in named_queries(topic).items() if name in plain_sql.FILES}
     for topic in TOPICS
 }
-PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def require_lean_plan(rows):
+    if not rows.isStreaming:
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not [step for step in UNWANTED_STEPS if step in plan], plan
+
+
+@pytest.fixture(autouse=True)
+def checked_on_the_way(monkeypatch):
+    """Check every plan that is checkpointed or written too, as the result's plan hides those."""
+
+    def checked(method):
+        def call(rows, *arguments):
+            require_lean_plan(rows)
+            return method(rows, *arguments)
+
+        return call
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+
+
+def test_a_pairing_join_is_noticed_before_it_is_stored(spark):
+    with pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2)).checkpoint()
 
 
 @pytest.mark.parametrize("topic", [topic for topic, queries in STATED.items() if queries])
@@ -33,5 +60,4 @@ def test_queries_match_their_sql(request, subtests, session, tables, topic):
             assert result.columns == columns
             assert_same_rows(rows, expected)
             assert rows or tables == "empty_dir", "the tables do not exercise this query"
-            plan = physical_plan(result)
-            assert not [step for step in (*PAIRING_JOINS, "EvalPython") if step in plan]
+            require_lean_plan(result)
