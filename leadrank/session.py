@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Saves every Python task the delays of TCP, which add up over the short passes of a training.
+# A cluster's temporary folders can be too long for socket names, so it is left to choose.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,5 +34,6 @@ def build_session(
 
     The library gives the same results on any other session: these settings only tune it.
     """
-    builder = SparkSession.builder.appName("leadrank").config(map={**SETTINGS, **(settings or {})})
+    tuning = SETTINGS | (LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {})
+    builder = SparkSession.builder.appName("leadrank").config(map={**tuning, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
