@@ -39,9 +39,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of linked ones."""
+    """Keep the document with the smallest id of each group of linked ones, in one row."""
     groups = jaccard_join(across_all_cores(docs))
-    return _without(docs, groups.where("doc_id != component_id"))
+    kept = _without(docs, groups.where("doc_id != component_id"))
+    # Only the rows of repeated ids are shuffled to pick one of them.
+    repeated = small_side(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return _in_order_of(docs, kept.join(repeated, "doc_id", "left_anti").unionByName(once))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
