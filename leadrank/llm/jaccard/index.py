@@ -51,7 +51,7 @@ def probe(
     """All pairs of entries of one list where each one's size is within the other's reach."""
     order = np.lexsort((-reach, size, lists))
     size, reach = size[order], np.minimum(reach[order], HALF - 1)
-    in_list = np.unique_inverse(lists[order]).inverse_indices * HALF
+    in_list = np.unique(lists[order], return_inverse=True)[1] * HALF
     blocks, block_start, block = np.unique(in_list + size, return_index=True, return_inverse=True)
     by_position = block * HALF - reach
     best_reach_so_far = np.maximum.accumulate((in_list + reach)[block_start])
