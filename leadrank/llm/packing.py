@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadrank.llm.bin_slack import fill_windows
-from leadrank.llm.text import each_value, identified, text_blocks, utf8
+from leadrank.llm.text import identified, text_blocks
 from leadrank.llm.tokens import TOKEN_ID, TextEncoder, TokenizerFile, id_bytes
 from leadrank.operators.ordering import with_position
 from leadrank.sources.scratch import as_scratch_table
@@ -25,6 +25,9 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 2
 WORD_BPE = TokenizerFile("word_bpe_49k.json", word_wise=True)
 
+# The more text is encoded together, the fewer of its words are new.
+ENCODING_BYTES = 32 << 20
+
 PIECE = pa.schema(
     dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()) | {"ids": pa.binary()}
 )
@@ -49,20 +52,24 @@ def cut_pieces(
     definition = tokenizer.broadcast(documents.sparkSession)
     ending, width = id_bytes([end_id]), TOKEN_ID.itemsize
 
+    def pieces_of(doc_id: int, ids: bytes) -> Iterator[tuple]:
+        n_tokens = len(ids) // width
+        for start in range(0, n_tokens, capacity):
+            piece = ids[start * width : (start + capacity) * width]
+            yield doc_id, start, len(piece) // width, n_tokens, piece
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for block in text_blocks(batches):
+        for together in text_blocks(batches, ENCODING_BYTES):
             encoder = encoder or TextEncoder(definition.value, tokenizer.word_wise)
-            pieces = []
-            for doc_id, text in zip(block["doc_id"].to_pylist(), each_value(block["text"])):
-                ids = encoder.encode(text) + ending
-                n_tokens = len(ids) // width
-                for start in range(0, n_tokens, capacity):
-                    piece = ids[start * width : (start + capacity) * width]
-                    pieces.append((doc_id, start, len(piece) // width, n_tokens, piece))
-            yield pa.record_batch(list(zip(*pieces)), PIECE)
-
-    texts = identified(documents).select("doc_id", utf8("text").alias("text"))
+            encoded = encoder.encode(together["text"])
+            for block in text_blocks([together]):
+                ended = ((key, next(encoded) + ending) for key in block["doc_id"].to_pylist())
+                pieces = [piece for document in ended for piece in pieces_of(*document)]
+                yield pa.record_batch(list(zip(*pieces)), PIECE)
+
+    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    texts = identified(documents).select("doc_id", text)
     return texts.mapInArrow(cut, from_arrow_schema(PIECE))
 
 

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+
+from leadrank.llm.text import each_value
 
 # Ids travel as bytes: little-endian, unsigned, 32 bits each.
 TOKEN_ID = np.dtype("<u4")
 
-MAX_REMEMBERED_WORDS = 750_000
 WORDS_PER_CALL = 200
 
 
@@ -48,39 +51,38 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 class TextEncoder:
-    """Encodes the texts of one task, without adding special tokens."""
+    """Encodes blocks of texts, without adding special tokens."""
 
     def __init__(self, definition: str, word_wise: bool) -> None:
         self._tokenizer = load_tokenizer(definition)
         self._word_wise = word_wise
-        self._words: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of each text."""
         if not self._word_wise:
-            encoded = self._tokenizer.encode(_decoded(text), add_special_tokens=False)
-            return id_bytes(encoded.ids)
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._words.clear()
-        words = text.split()
-        new = list(set(words).difference(self._words))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[start : start + WORDS_PER_CALL])
-        return b"".join(map(self._words.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words as one text, and give each the tokens that start inside it."""
-        decoded = [_decoded(word) for word in words]
-        encoded = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        word_ends = np.cumsum([len(word) + 1 for word in decoded])
-        token_starts = [start for start, _ in encoded.offsets]
-        ends = (np.searchsorted(token_starts, word_ends) * TOKEN_ID.itemsize).tolist()
-        ids = id_bytes(encoded.ids)
-        self._words.update(zip(words, (ids[start:end] for start, end in zip([0, *ends], ends))))
+            return (id_bytes(self._encoded(text).ids) for text in each_value(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = pc.dictionary_encode(split.values)
+        ids = self._ids_by_word(words.dictionary)
+        by_text = pa.ListArray.from_arrays(split.offsets, words.indices)
+        return (id_bytes(ids.take(own.values).values.to_numpy()) for own in by_text)
+
+    def _ids_by_word(self, words: pa.StringArray) -> pa.ListArray:
+        """Encode many words as one text, and give each the tokens that start inside it."""
+        ids, counts = [], []
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            encoded = self._encoded(" ".join(some))
+            word_starts = np.cumsum([0, *(len(word) + 1 for word in some)])
+            token_starts = [start for start, _ in encoded.offsets]
+            ids.append(np.array(encoded.ids, TOKEN_ID))
+            counts.append(np.diff(np.searchsorted(token_starts, word_starts)))
+        offsets = np.cumsum(np.concatenate([[0], *counts]))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+
+    def _encoded(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
 
 def id_bytes(ids: Iterable[int]) -> bytes:
     return np.array(ids, TOKEN_ID).tobytes()
-
-
-def _decoded(text: bytes) -> str:
-    return text.decode(errors="replace")

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,10 +39,11 @@ TRICKY = ["<|endoftext|>", " ", "\n", "'s", "́", "İ", "Σ", "ß", " ", "\x1c"
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join))
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoders, text):
-    expected = tokenizer.encode(text, add_special_tokens=False).ids
-    assert [ids_of(encoder.encode(text.encode())) for encoder in encoders] == [expected] * 2
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), min_size=1))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoders, texts):
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for encoder in encoders:
+        assert list(map(ids_of, encoder.encode(pa.array(["before", *texts])[1:]))) == expected
 
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 5), max_size=5)
