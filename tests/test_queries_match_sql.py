@@ -8,10 +8,9 @@ from leadrank.plans import plain_sql
 from leadrank.plans.catalog import TOPICS, named_queries
 from tests.support import assert_same_rows, run_sql
 
-STATED = {
-    topic: {name: query for name, query in named_queries(topic).items() if name in plain_sql.FILES}
-    for topic in TOPICS
-}
+# The queries with the longest chains of jobs start first, so that the others run beside them.
+IN_ORDER = named_queries("streams", "intake", "calling", *TOPICS)
+STATED = {name: query for name, query in IN_ORDER.items() if name in plain_sql.FILES}
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -41,20 +40,19 @@ def test_a_pairing_join_is_noticed_before_it_is_stored(spark):
         spark.range(2).crossJoin(spark.range(2)).checkpoint()
 
 
-@pytest.mark.parametrize("topic", [topic for topic, queries in STATED.items() if queries])
 @pytest.mark.parametrize(
     ("session", "tables"),
     [("spark", "sample_dir"), ("spread_out", "awkward_dir"), ("spark", "empty_dir")],
 )
-def test_queries_match_their_sql(request, subtests, session, tables, topic):
+def test_queries_match_their_sql(request, subtests, session, tables):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(tables)
 
     def run(query):
         result = query(spark, data_dir)
         return result, result.collect()
 
-    results = run_each(spark, run, STATED[topic].values())
-    for name, (result, rows) in zip(STATED[topic], results):
+    results = run_each(spark, run, STATED.values())
+    for name, (result, rows) in zip(STATED, results):
         with subtests.test(name):
             columns, expected = run_sql(data_dir, name)
             assert result.columns == columns
