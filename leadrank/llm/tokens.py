@@ -21,6 +21,10 @@ TOKEN_ID = np.dtype("<u4")
 
 WORDS_PER_CALL = 200
 
+# A word of Latin letters, and any punctuation that trails it.
+TRAILING = "[.,;:!?#$%&*]"
+PLAIN_WORD = rf"^\p{{Latin}}+{TRAILING}*$"
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -29,8 +33,9 @@ class TokenizerFile:
     Attributes:
         name: The file's name.
         folder: Its folder; by default the one in the environment variable ``TOKENIZER_DIR``.
-        word_wise: Whether the tokenizer drops white space and never merges across it. Each
-            distinct word then needs encoding only once, which is several times faster.
+        word_wise: Whether the tokenizer lower-cases, drops white space, and merges neither across
+            that nor letters with the punctuation after them. Each distinct word then needs
+            encoding only once, which is several times faster.
     """
 
     name: str
@@ -61,12 +66,18 @@ class TextEncoder:
         """The ids of each text."""
         if not self._word_wise:
             return (id_bytes(self._encoded(text).ids) for text in each_value(texts))
-        split = pc.ascii_split_whitespace(texts)
-        words = pc.dictionary_encode(split.values)
-        ids = self._ids_by_word(words.dictionary)
-        by_text = pa.ListArray.from_arrays(split.offsets, words.indices)
+        spellings, by_text = _distinct_words(texts)
+        ids = self._ids_by_spelling(spellings)
         return (id_bytes(ids.take(own.values).values.to_numpy()) for own in by_text)
 
+    def _ids_by_spelling(self, spellings: pa.StringArray) -> pa.ListArray:
+        """Encode "Word", "word," and "word." from one and the same "word"."""
+        detached = pc.replace_substring_regex(pc.ascii_lower(spellings), f"{TRAILING}+$", r" \0")
+        is_plain = pc.match_substring_regex(spellings, PLAIN_WORD)
+        words, by_spelling = _distinct_words(pc.if_else(is_plain, detached, spellings))
+        ids = self._ids_by_word(words).take(by_spelling.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(by_spelling.offsets), ids.values)
+
     def _ids_by_word(self, words: pa.StringArray) -> pa.ListArray:
         """Encode many words as one text, and give each the tokens that start inside it."""
         ids, counts = [], []
@@ -86,3 +97,10 @@ class TextEncoder:
 
 def id_bytes(ids: Iterable[int]) -> bytes:
     return np.array(ids, TOKEN_ID).tobytes()
+
+
+def _distinct_words(texts: pa.StringArray) -> tuple[pa.StringArray, pa.ListArray]:
+    """The distinct words of some texts, and each text as a list of their numbers."""
+    split = pc.ascii_split_whitespace(texts)
+    words = pc.dictionary_encode(split.values)
+    return words.dictionary, pa.ListArray.from_arrays(split.offsets, words.indices)

@@ -36,6 +36,7 @@ def ids_of(data):
 
 
 TRICKY = ["<|endoftext|>", " ", "\n", "'s", "́", "İ", "Σ", "ß", " ", "\x1c", "e", "42", "한"]
+TRICKY += ["<|ENDOFTEXT|>", "Word", "Éé", "Ⅳ", ".", ",!", "'", "-"]
 
 
 @settings(max_examples=300)
