@@ -11,14 +11,16 @@ the decoded text unambiguous for tools that tokenize it again.
 from __future__ import annotations
 
 import re
+from base64 import b64decode
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from urllib.parse import quote, unquote
 
 import numpy as np
+from tiktoken import Encoding
 
-from leadrank.llm.tokens import TokenizerFile, load_tokenizer
+from leadrank.llm.tokens import TokenizerFile
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -27,19 +29,30 @@ OPENER = re.compile(r"<(\\*)\|")
 ESCAPED_OPENER = re.compile(r"<\\(\\*)\|")
 UNSAFE_IN_ROLE = re.compile("[%<\n]")
 
+# The pieces within which the default vocabulary merges: contractions, words, numbers, other
+# symbols and white space.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# An endless word or gap would exhaust the matcher's stack, so it is encoded in stretches.
+LONGEST_RUN = 1024
+STRETCH = re.compile(rf"(\s{{{LONGEST_RUN}}}|\S{{{LONGEST_RUN}}})")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
     """How conversations are formatted.
 
     Attributes:
-        tokenizer: A tokenizer whose decoding restores every text, such as a byte-level one.
+        tokenizer: A byte-level vocabulary as a ``tiktoken`` rank file. Its first free id is left
+            for the end of a text, and the next two mark the start and the end of a turn.
+        pieces: The pattern that this vocabulary splits texts by.
         learned_roles: The roles whose texts lie under the loss mask.
         learn_turn_end: Whether the marker that ends their turns does, too.
         part_bytes: A longer conversation is continued, between turns, in further rows.
     """
 
-    tokenizer: TokenizerFile = TokenizerFile("byte_bpe_50k.json")
+    tokenizer: TokenizerFile = TokenizerFile("byte_bpe_50k.tiktoken")
+    pieces: str = PIECES
     learned_roles: tuple[str, ...] = ("assistant",)
     learn_turn_end: bool = False
     part_bytes: int = 1 << 20
@@ -58,10 +71,16 @@ class ChatCodec:
 
     def __init__(self, template: ChatTemplate, definition: str) -> None:
         self._template = template
-        self._tokenizer = load_tokenizer(definition)
-        self._tokenizer.add_special_tokens([TURN_START, TURN_END])
-        self._tokenizer.encode_special_tokens = True
-        self.start_id, self.end_id = map(self._tokenizer.token_to_id, (TURN_START, TURN_END))
+        entries = map(str.split, definition.splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in entries}
+        end_of_text = max(ranks.values()) + 1
+        self.start_id, self.end_id = end_of_text + 1, end_of_text + 2
+        self._tokenizer = Encoding(
+            template.tokenizer.name,
+            pat_str=template.pieces,
+            mergeable_ranks=ranks,
+            special_tokens={TURN_START: self.start_id, TURN_END: self.end_id},
+        )
         self._line_break = self._encode("\n")
 
     def assemble(self, turns: Iterable[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +101,7 @@ class ChatCodec:
 
     def text(self, ids: np.ndarray) -> str:
         """The ids as a string, with the markers spelled out and the content still escaped."""
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return self._tokenizer.decode(ids.tolist())
 
     def turns(self, ids: np.ndarray) -> Iterator[tuple[str, str]]:
         """The (role, text) turns that were assembled."""
@@ -97,4 +116,7 @@ class ChatCodec:
         return "".join(unescape(self.text(ids[start:end])) for start, end in edges.reshape(-1, 2))
 
     def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        encode = self._tokenizer.encode_ordinary
+        if len(text) <= LONGEST_RUN:
+            return encode(text)
+        return list(chain.from_iterable(map(encode, STRETCH.split(text))))

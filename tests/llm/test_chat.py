@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from leadrank.llm.chat import (
     ChatTemplate,
@@ -53,6 +54,20 @@ def test_the_mask_covers_the_answer_and_on_request_its_end(codec):
     assert codec.text(ids[mask]) == "\nHello<|im_end|>"
 
 
+def test_ids_equal_those_of_another_library_with_the_same_vocabulary(codec):
+    other = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    other.add_special_tokens([TURN_START, TURN_END])
+    answer = "It's 12,50 €  in São Paulo 😀.\n\n\tThey'll call. " * 100 + "Bye"
+    ids, _ = codec.assemble([("user", "How much?"), ("assistant", answer)])
+    assert ids.tolist() == other.encode(codec.text(ids), add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("character", " \na7!é")
+def test_an_endless_run_of_one_character_comes_back(codec, character):
+    answer = character * 1_100_000 + " end"
+    assert codec.learned_text(*codec.assemble([("assistant", answer)])) == answer
+
+
 def test_long_conversations_are_cut_between_turns_and_read_back_as_one(spread_out):
     roles = ["user", "assistant", None]
     rows = [(1, turn, roles[turn % 3], f"turn {turn}") for turn in range(200)]
