@@ -6,8 +6,9 @@ background's counts are scaled down to the size of the target instead of being s
 
     p(word | previous) = (count(previous, word) + prior * p(word)) / (count(previous) + prior)
 
-Only the vocabulary is broadcast. Every bigram of the corpus is kept, in a sharded table that
-grows with the corpus, and documents send their bigrams to the shards to be scored.
+Every word of the vocabulary and every bigram of the corpus is kept, in sharded tables that grow
+with the corpus. Only the hottest words are broadcast. Blocks of documents ask the shards for their
+other words, and then send their bigrams to the shards to be scored.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +30,16 @@ from leadrank.llm.bounds import most_frequent
 from leadrank.llm.shards import (
     ENTRIES_PER_SHARD,
     SHARD_SCHEMA,
+    gather,
     pack,
     per_shard,
     per_shard_pair,
     scatter,
     shard_count,
     shard_of,
+    unpack,
 )
-from leadrank.llm.text import each_value, identified, text_blocks, utf8, word_hashes
+from leadrank.llm.text import each_value, identified, text_blocks, utf8, window_hashes, word_hashes
 from leadrank.sources.scratch import as_scratch_table
 
 # Token ids: what stands before and after a document, any word outside the vocabulary, the words.
@@ -46,6 +50,9 @@ UNITS_PER_BIT = 1 << 16
 
 TYPICAL_WORD_BYTES = 6
 
+# Two broadcast tokens make a short key from their ids. Other keys are hashes with this bit set.
+SIGN_BIT = np.iinfo(np.int64).min
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
@@ -53,8 +60,8 @@ class LanguageSettings:
 
     Attributes:
         min_count: A word joins the vocabulary if the target has it this often.
-        max_words: Bound of the broadcast vocabulary; the count that a word needs rises to meet
-            it. Other words are counted and scored all the same, as the unknown word.
+        max_words: At most this many words are broadcast, and the rest of the vocabulary is looked
+            up in shards. It does not affect the scores.
         prior: Weight of the unigram model within each context, in occurrences.
         lookups_per_task: A shard of bigrams that is asked for more often is replicated.
     """
@@ -66,42 +73,94 @@ class LanguageSettings:
 
 
 class Vocabulary(NamedTuple):
-    """The hashes of the shared words, and each token's count in the target and the background."""
+    """The broadcast part of the vocabulary, and the sizes of the whole.
 
-    words: pd.Index
-    target: np.ndarray
-    background: np.ndarray
+    Attributes:
+        words: The hashes of the hottest words.
+        counts: Each broadcast token's count, in a row for the target and one for the background.
+        totals: The number of tokens in the target and in the background.
+        n_distinct: The number of different tokens, broadcast or not.
+    """
 
-    def bigrams(self, texts: pa.Array) -> list[np.ndarray]:
-        """For each text, one key per predicted token: its words and then the boundary."""
-        hashes = _lower_case_words(texts)
-        found = self.words.get_indexer(np.concatenate(hashes))
-        ends = np.cumsum([len(words) for words in hashes])
-        tokens = np.insert(np.where(found < 0, UNKNOWN, found + FIRST_WORD), ends, BOUNDARY)
-        keys = np.roll(tokens, 1) * len(self.target) + tokens
-        return np.split(keys, ends + np.arange(1, len(ends) + 1))[:-1]
+    words: pd.Index
+    counts: np.ndarray
+    totals: np.ndarray
+    n_distinct: int
+
+    def encode(self, texts: pa.RecordBatch) -> pa.RecordBatch:
+        """One row for a block of texts. Its ``other`` words get ids after the broadcast ones."""
+        hashes = _lower_case_words(texts["text"])
+        words, n_words = np.concatenate(hashes), np.array([len(own) for own in hashes])
+        tokens = self.words.get_indexer(words) + FIRST_WORD
+        missing = tokens < FIRST_WORD
+        other, place = np.unique_inverse(words[missing])
+        tokens[missing] = self.counts.shape[1] + place
+        doc_id, in_target = texts["doc_id"].to_numpy(), texts["in_target"].to_numpy()
+        return pa.record_batch(
+            {
+                "documents": [pack(doc_id, in_target, n_words)],
+                # The first column is stored as differences, which would only inflate the ids.
+                "tokens": [pack(np.zeros_like(tokens), tokens)],
+                "other": [pack(other)],
+            }
+        )
 
     def loss(
-        self, counts: np.ndarray, keys: np.ndarray, seen: np.ndarray, own: np.ndarray, prior: float
+        self, model: int, context: np.ndarray, word: np.ndarray, seen: np.ndarray, prior: float
     ) -> np.ndarray:
-        """Bits per bigram under a model that has ``seen`` it so often, less its ``own`` times."""
-        previous, word = np.divmod(keys, len(counts))
-        size = self.target.sum()
-        scale = size / max(counts.sum(), 1)
-        unigram = (scale * counts[word] + 1) / (size + len(counts))
-        evidence, context = scale * (seen - own), scale * (counts[previous] - own)
-        return -np.log2((evidence + prior * unigram) / (context + prior))
+        """Bits per bigram, from how often a model has its ``context``, its ``word`` and both."""
+        size = self.totals[0]
+        scale = size / max(self.totals[model], 1)
+        unigram = (scale * word + 1) / (size + self.n_distinct)
+        return -np.log2((scale * seen + prior * unigram) / (scale * context + prior))
+
+
+class Block:
+    """Encoded documents, with the hash and the counts of every token that they use."""
+
+    def __init__(self, row: dict, vocabulary: Vocabulary) -> None:
+        self.doc_id, self.in_target, self.n_words = unpack(row["documents"], 3)
+        self.n_hot = vocabulary.counts.shape[1]
+        rare = unpack(row["rare"], 4) if row["rare"] else np.empty((4, 0), np.int64)
+        self.hashes = np.r_[BOUNDARY, UNKNOWN, vocabulary.words.to_numpy(), rare[1]]
+        self.counts = np.hstack([vocabulary.counts, rare[2:]])
+
+        encoded = unpack(row["tokens"], 2)[1]
+        ids = np.arange(encoded.max(initial=0) + 1)
+        ids[self.n_hot :] = UNKNOWN
+        ids[self.n_hot + rare[0]] = self.n_hot + np.arange(rare.shape[1])
+        self.tokens = np.insert(ids[encoded], np.r_[0, np.cumsum(self.n_words)], BOUNDARY)
+
+        previous, word = self.tokens[:-1], self.tokens[1:]
+        hashed = window_hashes(self.hashes[self.tokens], 2) | SIGN_BIT
+        hot = np.maximum(previous, word) < self.n_hot
+        self.keys = np.where(hot, previous * self.n_hot + word, hashed)
+
+    def bigrams(self) -> list[np.ndarray]:
+        """For each text, one key per predicted token: its words and then the boundary."""
+        return np.split(self.keys, np.cumsum(self.n_words + 1))[:-1]
+
+    def word_counts(self, hashed: np.ndarray) -> np.ndarray:
+        """For hashed keys, the two counts of the first token and then those of the second."""
+        places = np.flatnonzero(self.keys < 0)
+        places = places[np.argsort(self.keys[places])]
+        at = places[np.searchsorted(self.keys[places], hashed)]
+        return np.vstack([self.counts[:, self.tokens[at]], self.counts[:, self.tokens[at + 1]]])
 
 
 @dataclass(frozen=True)
 class MatchedModels:
     """A target and a background model.
 
-    ``vocabulary`` holds the fields of a ``Vocabulary``, ``bigrams`` a row of counts per shard.
+    ``vocabulary`` holds the fields of a ``Vocabulary``, ``rare_words`` the scattered rest of the
+    vocabulary if there is any, and ``bigrams`` a row of counts per shard. ``fitted`` holds the
+    documents that were counted, as encoded blocks.
     """
 
     vocabulary: Broadcast[tuple]
+    rare_words: DataFrame | None
     bigrams: DataFrame
+    fitted: DataFrame
     n_shards: int
     settings: LanguageSettings
 
@@ -113,20 +172,23 @@ class MatchedModels:
         texts = _texts(documents, in_target)
         n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
         n_shards = shard_count(n_bytes // TYPICAL_WORD_BYTES)
-        vocabulary = _vocabulary(texts, n_shards, settings)
+        vocabulary, rare_words = _vocabulary(texts, n_shards, settings)
         shared = texts.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+        blocks = _encode(texts, shared, rare_words, n_shards)
 
-        def bigrams_of(block: pa.Array) -> list[np.ndarray]:
-            return Vocabulary(*shared.value).bigrams(block)
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _each_block(batches, shared):
+                yield _partial_counts(block.bigrams(), block.in_target, n_shards)
 
         def add_up(shard: int, *entries: np.ndarray) -> pa.RecordBatch:
             keys, target, background = sum_by_key(*entries)
             counts = pack(keys, target, background)
             return pa.record_batch({"shard": [shard], "entries": [counts], "n": [background.sum()]})
 
-        partial = _partial_counts(texts, bigrams_of, n_shards)
-        bigrams = per_shard(partial, 3, add_up, f"{SHARD_SCHEMA}, n long")
-        return cls(shared, as_scratch_table(bigrams, "bigrams"), n_shards, settings)
+        partial = blocks.mapInArrow(count, SHARD_SCHEMA)
+        counted = per_shard(partial, 3, add_up, f"{SHARD_SCHEMA}, n long")
+        bigrams = as_scratch_table(counted, "bigrams")
+        return cls(shared, rare_words, bigrams, blocks, n_shards, settings)
 
     def score(self, documents: DataFrame, in_target: Column | None = None) -> DataFrame:
         """Each document's ``n_tokens``, its two mean losses in bits and their difference.
@@ -134,6 +196,15 @@ class MatchedModels:
         For the documents that the models were fitted on, pass ``in_target`` again. Each bigram is
         then scored without the document's own occurrences of it, so no text vouches for itself.
         """
+        texts = _texts(documents, F.lit(False) if in_target is None else in_target)
+        blocks = _encode(texts, self.vocabulary, self.rare_words, self.n_shards)
+        return self._score(blocks, leave_out=in_target is not None)
+
+    def score_fitted(self) -> DataFrame:
+        """``score`` for all the documents that were counted, without reading them again."""
+        return self._score(self.fitted, leave_out=True)
+
+    def _score(self, blocks: DataFrame, leave_out: bool) -> DataFrame:
         copies = F.ceil(F.col("n") / self.settings.lookups_per_task)
         replicas = np.ones(self.n_shards, np.int64)
         for shard, n_copies in self.bigrams.where(copies > 1).select("shard", copies).collect():
@@ -142,11 +213,8 @@ class MatchedModels:
         places = F.explode(F.sequence("shard", last, F.lit(self.n_shards)))
         model = self.bigrams.select(places.alias("shard"), "entries")
 
-        texts = _texts(documents, F.lit(False) if in_target is None else in_target)
-        lookups = self._lookups(texts, replicas)
-        losses = per_shard_pair(
-            lookups, model, (4, 3), self._losses(leave_out=in_target is not None), SHARD_SCHEMA
-        )
+        together = self._lookups(blocks, replicas).groupBy("shard").cogroup(model.groupBy("shard"))
+        losses = together.applyInArrow(self._losses(leave_out), SHARD_SCHEMA)
         totals = per_shard(
             losses, 4, _total_losses, "doc_id long, n_tokens long, target long, background long"
         )
@@ -159,41 +227,51 @@ class MatchedModels:
             ((F.col("target") - F.col("background")) / units).alias("score"),
         )
 
-    def _lookups(self, texts: DataFrame, replicas: np.ndarray) -> DataFrame:
-        """Each document's distinct bigrams, addressed to one replica of their shard."""
+    def _lookups(self, blocks: DataFrame, replicas: np.ndarray) -> DataFrame:
+        """Each document's distinct bigrams, addressed to one replica of their shard.
+
+        Those with ``hashed`` keys travel in rows of their own, with the counts of their words.
+        """
         shared, n_shards = self.vocabulary, self.n_shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary = Vocabulary(*shared.value)
-            for block in text_blocks(batches):
-                keys, counts = zip(*map(np.unique_counts, vocabulary.bigrams(block["text"])))
-                doc_id = _per_key(block["doc_id"], keys)
-                in_target = _per_key(block["in_target"], keys)
+            for block in _each_block(batches, shared):
+                keys, counts = zip(*map(np.unique_counts, block.bigrams()))
+                doc_id, in_target = _per_key(block.doc_id, keys), _per_key(block.in_target, keys)
                 keys, counts = np.concatenate(keys), np.concatenate(counts)
                 shard = shard_of(keys, n_shards)
                 shard += n_shards * shard_of(doc_id, replicas[shard])
-                yield scatter(shard, doc_id, keys, counts, in_target)
+                for hashed, chosen in ((False, keys >= 0), (True, keys < 0)):
+                    entries = [each[chosen] for each in (shard, doc_id, keys, counts, in_target)]
+                    rows = scatter(*entries, *(block.word_counts(keys[chosen]) if hashed else ()))
+                    yield rows.append_column("hashed", pa.repeat(hashed, len(rows)))
 
-        return texts.mapInArrow(ask, SHARD_SCHEMA)
+        return blocks.mapInArrow(ask, f"{SHARD_SCHEMA}, hashed boolean")
 
-    def _losses(self, leave_out: bool) -> Callable[[np.ndarray, np.ndarray], pa.RecordBatch]:
+    def _losses(self, leave_out: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
         """The task that answers one shard's lookups with a partial sum for each document."""
         shared, n_shards, prior = self.vocabulary, self.n_shards, self.settings.prior
 
-        def answer(lookups: np.ndarray, model: np.ndarray) -> pa.RecordBatch:
+        def answer(lookups: pa.Table, bigrams: pa.Table) -> pa.Table:
             vocabulary = Vocabulary(*shared.value)
-            doc_id, keys, times, in_target = lookups
-            found = pd.Index(model[0]).get_indexer(keys)
-            own = times * leave_out
-            losses = []
-            for counts, seen, left_out in (
-                (vocabulary.target, model[1], own * in_target),
-                (vocabulary.background, model[2], own),
-            ):
-                bits = vocabulary.loss(counts, keys, np.append(seen, 0)[found], left_out, prior)
-                losses.append(np.rint(bits * times * UNITS_PER_BIT).astype(np.int64))
-            sums = sum_by_key(doc_id, times, *losses)
-            return scatter(shard_of(sums[0], n_shards), *sums)
+            stored, *seen = gather(bigrams, 3)
+            index, answers = pd.Index(stored), []
+            for hashed, width in ((False, 4), (True, 8)):
+                asked = gather(lookups.filter(pc.equal(lookups["hashed"], hashed)), width)
+                doc_id, keys, times, in_target, *carried = asked
+                found, own, losses = index.get_indexer(keys), times * leave_out, []
+                for model, left_out in enumerate((own * in_target, own)):
+                    if hashed:
+                        context, word = carried[model::2]
+                    else:
+                        counts = vocabulary.counts[model]
+                        context, word = (counts[ids] for ids in np.divmod(keys, len(counts)))
+                    evidence = np.append(seen[model], 0)[found] - left_out
+                    bits = vocabulary.loss(model, context - left_out, word, evidence, prior)
+                    losses.append(np.rint(bits * times * UNITS_PER_BIT).astype(np.int64))
+                sums = sum_by_key(doc_id, times, *losses)
+                answers.append(scatter(shard_of(sums[0], n_shards), *sums))
+            return pa.Table.from_batches(answers)
 
         return answer
 
@@ -209,7 +287,7 @@ def cross_entropy_difference(
     without any target document all scores are 0. Rows without a ``doc_id`` take no part. Rows
     that repeat one are all counted and share one result row. No rows give no rows.
     """
-    return MatchedModels.fit(documents, in_target, settings).score(documents, in_target)
+    return MatchedModels.fit(documents, in_target, settings).score_fitted()
 
 
 def _texts(documents: DataFrame, in_target: Column) -> DataFrame:
@@ -223,44 +301,102 @@ def _lower_case_words(texts: pa.Array) -> list[np.ndarray]:
     return [word_hashes(text.lower().split()) for text in each_value(texts)]
 
 
-def _per_key(values: pa.Array, keys: list[np.ndarray]) -> np.ndarray:
+def _per_key(values: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
     """Repeat each document's value for every key that it has."""
-    return np.repeat(values.to_numpy(), [len(own) for own in keys])
+    return np.repeat(values, [len(own) for own in keys])
 
 
-def _partial_counts(
-    texts: DataFrame, keys_of: Callable[[pa.Array], list[np.ndarray]], n_shards: int
-) -> DataFrame:
-    """How often each block of documents has each key, in the target and in all."""
+def _partial_counts(keys: list[np.ndarray], in_target: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """How often a block of documents has each key, in the target and in all."""
+    flags = _per_key(in_target, keys)
+    counts = sum_by_key(np.concatenate(keys), flags, np.ones_like(flags))
+    return scatter(shard_of(counts[0], n_shards), *counts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            keys = keys_of(block["text"])
-            in_target = _per_key(block["in_target"], keys)
-            counts = sum_by_key(np.concatenate(keys), in_target, np.ones_like(in_target))
-            yield scatter(shard_of(counts[0], n_shards), *counts)
 
-    return texts.mapInArrow(count, SHARD_SCHEMA)
+def _vocabulary(
+    texts: DataFrame, n_shards: int, settings: LanguageSettings
+) -> tuple[Vocabulary, DataFrame | None]:
+    """The part of the vocabulary to broadcast, and the scattered rest if there is any."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            in_target = block["in_target"].to_numpy()
+            yield _partial_counts(_lower_case_words(block["text"]), in_target, n_shards)
 
-def _vocabulary(texts: DataFrame, n_shards: int, settings: LanguageSettings) -> Vocabulary:
     def add_up(shard: int, *entries: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(sum_by_key(*entries), names=["word", "target", "background"])
 
-    partial = _partial_counts(texts, _lower_case_words, n_shards)
+    def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [column.to_numpy() for column in batch.columns]
+            yield scatter(shard_of(columns[0], n_shards), *columns)
+
+    def sums(rows: DataFrame, *amounts: Column | str) -> np.ndarray:
+        return np.array([total or 0 for total in rows.agg(*map(F.sum, amounts)).first()])
+
+    partial = texts.mapInArrow(count, SHARD_SCHEMA)
     words = as_scratch_table(
         per_shard(partial, 3, add_up, "word long, target long, background long"), "words"
     )
     eligible = words.where(F.col("target") >= settings.min_count)
-    chosen = most_frequent(eligible, "target", settings.max_words)
-    chosen = chosen.sort_by([("target", "descending"), ("word", "ascending")])
-    n_texts = texts.agg(F.sum("in_target"), F.count("*")).first()
-    n_words = words.agg(F.sum("target"), F.sum("background")).first()
-    counts = []
-    for model, boundaries, total in zip(("target", "background"), n_texts, n_words):
-        known = chosen[model].to_numpy()
-        counts.append(np.r_[boundaries or 0, (total or 0) - known.sum(), known])
-    return Vocabulary(pd.Index(chosen["word"].to_numpy()), *counts)
+    hot = most_frequent(eligible, "target", settings.max_words)
+    hot = hot.sort_by([("target", "descending"), ("word", "ascending")])
+    hot_counts = np.array([hot[model].to_numpy() for model in ("target", "background")])
+    n_texts, n_words = sums(texts, "in_target", F.lit(1)), sums(words, "target", "background")
+    n_eligible, *n_known = sums(eligible, F.lit(1), "target", "background")
+    vocabulary = Vocabulary(
+        words=pd.Index(hot["word"].to_numpy()),
+        counts=np.column_stack([n_texts, n_words - n_known, hot_counts]),
+        totals=n_texts + n_words,
+        n_distinct=FIRST_WORD + int(n_eligible),
+    )
+    if n_eligible == len(hot):
+        return vocabulary, None
+    rare = eligible.where(F.col("target") < int(hot_counts[0, -1])) if len(hot) else eligible
+    return vocabulary, rare.mapInArrow(to_shards, SHARD_SCHEMA)
+
+
+def _encode(
+    texts: DataFrame, shared: Broadcast[tuple], rare_words: DataFrame | None, n_shards: int
+) -> DataFrame:
+    """A row per block of texts, with those of the ``rare_words`` that occur in it.
+
+    A block asks for each word once, so even a very common word cannot crowd its shard.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(Vocabulary(*shared.value).encode, text_blocks(batches))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, other in zip(each_value(batch["block"]), each_value(batch["other"])):
+                (words,) = unpack(other, 1)
+                sender = np.full_like(words, block), np.arange(len(words))
+                yield scatter(shard_of(words, n_shards), words, *sender)
+
+    def answer(asked: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+        found = pd.Index(known[0]).get_indexer(asked[0])
+        _, block, place = asked[:, found >= 0]
+        return scatter(block, place, *known[:, found[found >= 0]])
+
+    def bundle(block: int, *entries: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"block": [block], "rare": [pack(*entries)]})
+
+    encoded = texts.mapInArrow(encode, "documents binary, tokens binary, other binary")
+    blocks = as_scratch_table(encoded.withColumn("block", F.monotonically_increasing_id()), "ids")
+    if rare_words is None:
+        return blocks.select("documents", "tokens", F.lit(None).cast("binary").alias("rare"))
+    asked = blocks.select("block", "other").mapInArrow(ask, SHARD_SCHEMA)
+    answers = per_shard_pair(asked, rare_words, (3, 3), answer, SHARD_SCHEMA)
+    rare = as_scratch_table(per_shard(answers, 4, bundle, "block long, rare binary"), "rare-words")
+    return blocks.join(rare, "block", "left").select("documents", "tokens", "rare")
+
+
+def _each_block(batches: Iterator[pa.RecordBatch], shared: Broadcast[tuple]) -> Iterator[Block]:
+    vocabulary = Vocabulary(*shared.value)
+    for batch in batches:
+        for row in each_value(batch.to_struct_array()):
+            yield Block(row, vocabulary)
 
 
 def _total_losses(shard: int, *entries: np.ndarray) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from statistics import mean
 
@@ -25,16 +26,15 @@ TEXTS = dict(enumerate([prose(DICE, 150, LANGUAGES[n % 2]) for n in range(40)] +
 TARGET = {doc_id for doc_id in range(0, 24, 2)}
 UNSEEN = {100: prose(DICE, 80, LANGUAGES[0]), 101: "never seen before"}
 
-# Few words and few lookups per task, so that words are unknown and shards are replicated.
+# A small broadcast and few lookups per task, so that words are sharded and shards replicated.
 SETTINGS = LanguageSettings(max_words=120, prior=20, lookups_per_task=60)
 
 
 def brute_force(doc_id, text):
     """The target and background loss of a text, leaving out its own bigrams if it was counted."""
     counted = Counter(word for own in TARGET for word in words_of(ascii_lower(TEXTS[own])))
-    least = SETTINGS.min_count
-    while len(known := {word for word, n in counted.items() if n >= least}) > SETTINGS.max_words:
-        least += 1
+    known = {word for word, n in counted.items() if n >= SETTINGS.min_count}
+    assert len(known) > SETTINGS.max_words
 
     def bigrams(some_text):
         tokens = [word if word in known else None for word in words_of(ascii_lower(some_text))]
@@ -65,11 +65,16 @@ def results(spark):
         models = MatchedModels.fit(corpus, in_target, SETTINGS)
         return models.score(corpus, in_target).union(models.score(documents(spark, UNSEEN.items())))
 
+    def broadcasting(n_words):
+        return cross_entropy_difference(corpus, in_target, replace(SETTINGS, max_words=n_words))
+
     repeated = documents(spark, [(1, "a b a"), (1, "a b a"), (2, "b " * 200_000)])
     return collect_all(
         spark,
         {
             "scores": both,
+            "all sharded": lambda: broadcasting(0),
+            "all broadcast": lambda: broadcasting(10_000),
             "no target": lambda: cross_entropy_difference(repeated, F.lit(False)),
             "no rows": lambda: cross_entropy_difference(documents(spark, []), F.lit(True)),
         },
@@ -85,6 +90,11 @@ def test_losses_are_those_of_the_two_models(results):
         assert scores[doc_id] == pytest.approx(expected, abs=1e-4)
 
 
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(results):
+    mixed = by_id(row for row in results["scores"] if row.doc_id in TEXTS)
+    assert by_id(results["all sharded"]) == mixed == by_id(results["all broadcast"])
+
+
 def test_texts_in_the_target_language_score_lower_without_being_in_the_target(results):
     scores = by_id(results["scores"])
     alike, unlike = ([scores[n].score for n in range(first, 40, 2)] for first in (24, 1))
