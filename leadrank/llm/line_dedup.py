@@ -7,6 +7,9 @@ copied documents, are indexed once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,12 +42,14 @@ def remove_repeated_lines(
     min_lines: int = 1,
     min_chars: int = 50,
     suffixes_per_task: int = SUFFIXES_PER_TASK,
+    common_documents: int = 5,
 ) -> DataFrame:
     """Delete each maximal run of lines that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, so the
     first occurrence of every line stays. A run goes if it has ``min_lines`` lines and
-    ``min_chars`` characters: a short line such as "Yes." goes only as part of a longer repeat.
+    ``min_chars`` characters. The latter protects only chance repeats, such as a rare "Yes.": lines
+    that occur in ``common_documents`` documents or more go however short they are.
     Lines end at ``\\n`` and are compared without surrounding white space. Blank lines are not
     counted, do not break a run, and go only from inside one.
 
@@ -54,29 +59,39 @@ def remove_repeated_lines(
     texts and rows without a ``doc_id`` stay as they are. A text that loses every line is left
     blank. Repeated rows are one document and all get its result. No rows give no rows.
     """
+    stretches = _stretches(_repeated_lines(documents, common_documents))
+    matches = _matches(stretches.drop("common"), suffixes_per_task)
+    common = stretches.where(F.size("common") > 0).select("doc_id", "common")
     runs = (
-        _matches(documents, suffixes_per_task)
+        matches.select("doc_id", F.struct(*RUN_FIELDS).alias("match"))
+        .unionByName(common, allowMissingColumns=True)
         .groupBy(F.col("doc_id").alias("_edited"))
-        .agg(F.sort_array(F.collect_list(F.struct(*RUN_FIELDS))).alias("_matches"))
+        .agg(
+            F.sort_array(F.collect_list("match")).alias("_matches"),
+            F.flatten(F.collect_list("common")).alias("_common"),
+        )
+        .where(F.size("_matches") > 0)
     )
     nested = documents.select(F.struct("*").alias("row"))
     joined = nested.join(runs, F.col("row.doc_id") == F.col("_edited"), "left")
 
-    def edit_batch(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        rows = zip(each_value(texts), each_value(matches))
-        return pa.array([_edit(text, own or [], min_lines, min_chars) for text, own in rows], EDIT)
+    def edit_batch(texts: pa.Array, matches: pa.Array, common: pa.Array) -> pa.Array:
+        edits = [
+            _edit(text, own or [], set(places or ()), min_lines, min_chars)
+            for text, own, places in zip(*map(each_value, (texts, matches, common)))
+        ]
+        return pa.array(edits, EDIT)
 
     touched = utf8(F.when(F.col("_matches").isNotNull(), F.col("row.text")))
-    edit = F.arrow_udf(edit_batch, from_arrow_type(EDIT))(touched, "_matches")
+    edit = F.arrow_udf(edit_batch, from_arrow_type(EDIT))(touched, "_matches", "_common")
     row = F.col("row").withField("text", F.coalesce(F.col("edit.text").cast("string"), "row.text"))
     for name in ("n_removed_lines", "removed_runs"):
         row = row.withField(name, F.col("edit")[name])
     return joined.select("row", edit.alias("edit")).select(row.alias("row")).select("row.*")
 
 
-def _matches(documents: DataFrame, suffixes_per_task: int) -> DataFrame:
+def _matches(stretches: DataFrame, suffixes_per_task: int) -> DataFrame:
     """The longest earlier match of every position at which a maximal repeated run can start."""
-    stretches = _stretches(_repeated_lines(documents))
     firsts = stretches.groupBy("digest").agg(F.min(F.struct(*POSITION)).alias("first"))
     marked = as_scratch_table(
         salted_lookup(stretches, firsts, ["digest"], POSITION).drop("digest"), "stretches"
@@ -97,29 +112,40 @@ def _matches(documents: DataFrame, suffixes_per_task: int) -> DataFrame:
     return matches.unionByName(copies.toDF("doc_id", *RUN_FIELDS))
 
 
-def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """The position and id, as ``symbol``, of every line that the corpus has more than once."""
+def _repeated_lines(documents: DataFrame, common_documents: int) -> DataFrame:
+    """Every line that occurs twice or more: its position, ``symbol`` and if it is ``common``."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     digests = F.transform(F.array_remove(trimmed, ""), _digest)
     lines = as_scratch_table(
         identified(documents).select("doc_id", F.posexplode(digests).alias("place", "digest")),
         "lines",
     )
-    repeated = lines.groupBy("digest").count().where("count > 1").select("digest")
+    repeated = (
+        lines.groupBy("digest")
+        .agg(F.count("*").alias("n_copies"), F.count_distinct("doc_id").alias("n_documents"))
+        .where("n_copies > 1")
+        .select("digest", (F.col("n_documents") >= common_documents).alias("common"))
+    )
     ids = name_in_order(repeated, ["digest"], "symbol")
     return salted_lookup(lines, ids, ["digest"], POSITION).drop("digest")
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
-    """The ``symbols`` of each maximal stretch of repeated lines, at the place where it starts."""
-    distinct = lines.repartition("doc_id").groupBy(POSITION).agg(F.min("symbol").alias("symbol"))
+    """Each maximal stretch of repeated lines: its start, ``symbols`` and ``common`` places."""
+    distinct = (
+        lines.repartition("doc_id")
+        .groupBy(POSITION)
+        .agg(F.min("symbol").alias("symbol"), F.min_by("common", "symbol").alias("common"))
+    )
+    common = F.collect_list(F.when(F.col("common"), F.col("place"))).alias("common")
     gaps_before = F.col("place") - F.rank().over(Window.partitionBy("doc_id").orderBy("place"))
     symbols = F.sort_array(F.collect_list(F.struct("place", "symbol")))["symbol"]
     stretches = (
         distinct.withColumn("stretch", gaps_before)
         .groupBy("doc_id", "stretch")
-        .agg(F.min("place").cast("long").alias("place"), symbols.alias("symbols"))
-        .select(*POSITION, "symbols", _digest(F.col("symbols").cast("string")).alias("digest"))
+        .agg(F.min("place").cast("long").alias("place"), symbols.alias("symbols"), common)
+        .select(*POSITION, "symbols", "common")
+        .withColumn("digest", _digest(F.col("symbols").cast("string")))
     )
     return as_scratch_table(stretches, "stretches")
 
@@ -128,23 +154,43 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _edit(text: bytes, matches: list[dict], min_lines: int, min_chars: int) -> dict:
-    """Cut the maximal matches that are long enough out of one text; null if none is."""
+def _common_parts(match: dict, common: set[int]) -> Iterator[dict]:
+    """The maximal parts of a match whose lines all lie at ``common`` places."""
+    place, source_place = match["place"], match["source_place"]
+    for is_common, part in groupby(at in common for at in range(place, place + match["length"])):
+        length = len(list(part))
+        if is_common:
+            yield match | {"place": place, "length": length, "source_place": source_place}
+        place, source_place = place + length, source_place + length
+
+
+def _maximal(matches: list[dict]) -> Iterator[dict]:
+    """The matches that lie within no other, from the top down."""
+    covered = 0
+    for match in sorted(matches, key=lambda match: (match["place"], -match["length"])):
+        if (end := match["place"] + match["length"]) > covered:
+            covered = end
+            yield match
+
+
+def _edit(
+    text: bytes, matches: list[dict], common: set[int], min_lines: int, min_chars: int
+) -> dict:
+    """Cut long matches and the common parts of short ones out of a text; null without any."""
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
-    doomed, removed, covered, cut_until = set(), [], 0, 0
-    for match in matches:
-        end = match["place"] + match["length"]
-        if end <= covered or end > len(filled):
-            continue
-        covered, run = end, filled[match["place"] : end]
+    runs = []
+    for match in _maximal([own for own in matches if own["place"] + own["length"] <= len(filled)]):
         # Every line has a character, so the first ``min_chars`` lines decide.
-        leading = (lines[number].strip() for number in run[:min_chars])
-        chars = sum(len(line.decode(errors="replace")) for line in leading)
-        if len(run) >= min_lines and chars >= min_chars:
-            doomed.update(range(max(run[0], cut_until), run[-1] + 1))
-            cut_until = run[-1] + 1
-            removed.append(match)
+        leading = filled[match["place"] : match["place"] + min(match["length"], min_chars)]
+        chars = sum(len(lines[number].strip().decode(errors="replace")) for number in leading)
+        runs.extend([match] if chars >= min_chars else _common_parts(match, common))
+    removed = list(_maximal([run for run in runs if run["length"] >= min_lines]))
+    doomed, cut_until = set(), 0
+    for run in removed:
+        first, last = filled[run["place"]], filled[run["place"] + run["length"] - 1]
+        doomed.update(range(max(first, cut_until), last + 1))
+        cut_until = last + 1
     kept = (line for number, line in enumerate(lines) if number not in doomed)
     return {
         "text": b"\n".join(kept) if removed else None,

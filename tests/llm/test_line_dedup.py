@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import takewhile
 from os.path import commonprefix
 
 import pytest
@@ -24,6 +26,11 @@ def made_up_text():
 TEXTS = dict(enumerate([made_up_text() for _ in range(70)] + ODD_TEXTS * 2 + ["z\n" * 12], -5))
 PASSAGE = prose(DICE, 60).replace("\n", " ")
 
+# Made up: pages that share a short footer. Two also share a reply, and one repeats a word.
+FOOTER = "All rights reserved."
+SITE = {number: f"Page {number}\n{FOOTER}" for number in range(300)}
+SITE |= {300: f"Yes.\n{FOOTER}", 301: f"Yes.\n{FOOTER}", 302: "No.\n" * 6}
+
 
 def filled_lines(text):
     stripped = [line.strip(WHITE_SPACE) for line in (text or "").split("\n")]
@@ -33,12 +40,16 @@ def filled_lines(text):
 def brute_force(texts, min_lines, min_chars):
     """Compare every position with every earlier one."""
     earlier, cleaned = [], {}
+    distinct = ({line for _, line in filled_lines(text)} for text in texts.values())
+    n_documents = Counter(line for lines in distinct for line in lines)
     for doc_id, text in sorted(texts.items()):
         filled, doomed = filled_lines(text), set()
         for place in range(len(filled)):
             suffix = [line for _, line in filled[place:]]
             run = max((commonprefix([suffix, other]) for other in earlier), key=len, default=[])
-            if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+            if sum(map(len, run)) < min_chars:
+                run = list(takewhile(lambda line: n_documents[line] >= 5, run))
+            if len(run) >= min_lines:
                 doomed |= set(range(filled[place][0], filled[place + len(run) - 1][0] + 1))
             earlier.append(suffix)
         kept = [line for n, line in enumerate((text or "").split("\n")) if n not in doomed]
@@ -72,6 +83,7 @@ def results(spark):
         {
             "tiny slices": lambda: remove_repeated_lines(corpus, 2, 5, suffixes_per_task=7),
             "usual": lambda: remove_repeated_lines(documents(spark, pages)),
+            "site": lambda: remove_repeated_lines(documents(spark, SITE.items())),
             "no rows": lambda: remove_repeated_lines(documents(spark, [])),
             "array": lambda: lcp_array(suffix_array(symbols)),
         },
@@ -112,3 +124,14 @@ def test_a_short_line_goes_only_as_part_of_a_longer_repeat(results):
     texts = [row.text for row in sorted(results["usual"])]
     assert texts == [f"Yes.\n{PASSAGE}", "Yes.\nNew.\nEnd.", ""]
     assert results["no rows"] == []
+
+
+def test_a_short_line_of_many_documents_stays_only_in_the_first(results):
+    first, *pages, reply, same_reply, echo = sorted(results["site"])
+    assert (first.text, echo.text) == (SITE[0], SITE[302])
+    assert [row.text for row in pages] == [f"Page {number}" for number in range(1, 300)]
+    assert reply.text == same_reply.text == "Yes."
+    for row in (*pages, reply, same_reply):
+        (run,) = row.removed_runs
+        assert (row.n_removed_lines, run.place, run.length, run.source_place) == (1, 1, 1, 1)
+        assert run.source_doc < row.doc_id
