@@ -8,7 +8,7 @@ whole document and to its chunks, which exposes junk that hides in an ordinary a
 from __future__ import annotations
 
 from bisect import bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,9 @@ SYMBOLS = b"#*$%&|<>"
 UTF8_CONTINUATION = bytes(range(0x80, 0xC0))
 REPEAT_WINDOW = 8
 
+# A text with a larger share of continuation bytes is more than Latin letters with some accents.
+MULTI_BYTE_SHARE = 0.15
+
 
 class Band(NamedTuple):
     """Limits on compressed size over raw size, for texts of ``min_bytes`` up to the next band."""
@@ -33,9 +36,22 @@ class Band(NamedTuple):
     high: float
 
 
-# For zstandard at level 3. Prose falls from about 0.8 at 128 bytes to 0.4 at 64 KiB, in multi-byte
-# scripts to half of that, while base64 stays above 0.75. Shorter texts are mostly frame header.
+# For zstandard at level 3. Prose in Latin letters falls from about 0.8 at 128 bytes to 0.4 at
+# 64 KiB, while base64 stays above 0.75. Shorter texts are mostly frame header. Long texts have
+# more room, as their chunks are judged too.
 PROSE_BANDS = (
+    Band(0, 0.0, float("inf")),
+    Band(128, 0.52, 0.93),
+    Band(256, 0.46, 0.80),
+    Band(512, 0.42, 0.75),
+    Band(1024, 0.36, 0.70),
+    Band(4096, 0.26, 0.62),
+    Band(16384, 0.22, 0.56),
+    Band(65536, 0.18, 0.52),
+)
+
+# Other scripts differ widely: two-byte alphabets reach half of those ratios, ideographs far more.
+MULTI_BYTE_BANDS = (
     Band(0, 0.0, float("inf")),
     Band(128, 0.30, 1.10),
     Band(256, 0.26, 1.00),
@@ -55,6 +71,7 @@ class QualityRules:
         min_words: Fewer words fail the base rules.
         max_repeat_percent: So does a larger share of words in repeated windows.
         bands: Ascending by ``min_bytes``, the first from 0.
+        multi_byte_bands: The same, for texts and chunks in multi-byte scripts.
         level: The zstandard level that the bands were set for.
         chunk_bytes: Length of a chunk. The last one is shorter and is held to its own band.
         max_odd_share: Largest share of the bytes that may lie in chunks outside their band.
@@ -63,12 +80,15 @@ class QualityRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     bands: tuple[Band, ...] = PROSE_BANDS
+    multi_byte_bands: tuple[Band, ...] = field(default=MULTI_BYTE_BANDS, kw_only=True)
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_share: float = 0.3
 
-    def band(self, n_bytes: int) -> Band:
-        return self.bands[bisect_right(self.bands, n_bytes, key=lambda band: band.min_bytes) - 1]
+    def band(self, text: bytes) -> Band:
+        continuing = len(text) - len(text.translate(None, UTF8_CONTINUATION))
+        bands = self.multi_byte_bands if continuing > MULTI_BYTE_SHARE * len(text) else self.bands
+        return bands[bisect_right(bands, len(text), key=lambda band: band.min_bytes) - 1]
 
 
 class WordCounts(NamedTuple):
@@ -145,10 +165,10 @@ def _judge(
     below = above = 0
     for start in range(0, len(text), rules.chunk_bytes):
         chunk = text[start : start + rules.chunk_bytes]
-        ratio, band = len(compressor.compress(chunk)) / len(chunk), rules.band(len(chunk))
+        ratio, band = len(compressor.compress(chunk)) / len(chunk), rules.band(chunk)
         below += len(chunk) * (ratio < band.low)
         above += len(chunk) * (ratio > band.high)
-    ratio, band = len(compressor.compress(text)) / len(text), rules.band(len(text))
+    ratio, band = len(compressor.compress(text)) / len(text), rules.band(text)
     failure = None
     if not band.low <= ratio <= band.high:
         failure = "repetitive" if ratio < band.low else "incompressible"

@@ -53,6 +53,21 @@ def test_each_kind_of_junk_fails_its_own_limit(spark):
     assert sorted(row.doc_id for row in rows if row.kept) == [0, 1]
 
 
+def test_short_junk_is_rejected_and_prose_of_any_length_or_script_is_kept(spark):
+    dice = random.Random(6)
+    encoded = [base64.b64encode(dice.randbytes(12)).decode() for _ in range(50)]
+    cyrillic = {ord("a") + number: 0x430 + number for number in range(26)}
+    good = [prose(dice, n_words) for n_words in (30, 60, 120, 500, 2000)]
+    expected = dict.fromkeys(good + [text.translate(cyrillic) for text in good]) | {
+        " ".join(word for word in prose(dice, 12).split() for _ in range(3)): "repetitive",
+        " ".join(encoded[:25]): "incompressible",
+        " ".join(encoded): "incompressible",
+    }
+    rows = apply_quality_rules(documents(spark, enumerate(expected))).collect()
+    assert {row.text: row.band_failure for row in rows} == expected
+    assert not any(row.base_failed for row in rows)
+
+
 def test_odd_and_repeated_rows_are_judged_one_by_one(spark):
     corpus = documents(spark, [(1, text) for text in ODD_TEXTS * 2], ["kept", "n_words", "other"])
     rows = apply_quality_rules(corpus).collect()
