@@ -8,7 +8,7 @@ when the sequences themselves are wanted.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -102,12 +102,15 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) ->
     )
 
 
-def build_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
+def build_sequences(
+    placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per sequence: its padded ``ids``, its ``n_tokens`` and the ``pieces`` in it.
 
-    A sequence has at most ``capacity`` pieces, which bounds the groups.
+    A sequence has at most ``capacity`` pieces, which bounds the groups. ``keep`` names further
+    columns to list with each piece.
     """
-    described = F.struct("offset", "doc_id", "start", "length", "ids")
+    described = F.struct("offset", "doc_id", "start", "length", *keep, "ids")
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(described)).alias("pieces")
     )

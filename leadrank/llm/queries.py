@@ -10,9 +10,9 @@ from leadrank.llm.compression_bands import MEASURES, WordCounts, apply_quality_r
 from leadrank.llm.cross_entropy import cross_entropy_difference
 from leadrank.llm.jaccard import jaccard_join
 from leadrank.llm.line_dedup import remove_repeated_lines
+from leadrank.llm.packing import cut_pieces, place_pieces
 from leadrank.llm.quality_classifier import score_quality
 from leadrank.llm.search import quantized, top_inner_products
-from leadrank.llm.stages import pack_sequences
 from leadrank.llm.tables import corpus_table, is_held_out, mix_by_source, quality_labels
 from leadrank.operators.grouping import join_null_safe
 
@@ -31,7 +31,10 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
-    return pack_sequences(spark, corpus_table(spark, data_dir, "documents"), data_dir)
+    pieces = cut_pieces(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    )
+    return place_pieces(pieces)
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

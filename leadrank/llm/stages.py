@@ -7,17 +7,19 @@ rows. Null and empty texts pass through as the operators define it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadrank.llm.bounds import small_side
 from leadrank.llm.jaccard import jaccard_join
 from leadrank.llm.line_dedup import remove_repeated_lines
-from leadrank.llm.packing import cut_pieces, place_pieces
+from leadrank.llm.packing import build_sequences, cut_pieces, place_pieces
 from leadrank.llm.quality_classifier import score_quality
 from leadrank.llm.tables import is_held_out, mix_by_source, quality_labels
 from leadrank.llm.text import WORD
+from leadrank.llm.tokens import TOKEN_ID
 from leadrank.sources.inputs import across_all_cores
+from leadrank.sources.scratch import as_scratch_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,11 +56,28 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of each row of ``docs``: its place in a sequence and its ids' checksum."""
-    pieces = cut_pieces(across_all_cores(docs)).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    """Lay out the padded sequences, and return one row per piece of each row of ``docs``.
+
+    A piece has its place and the checksum of the ids that lie there. The piece at ``offset`` 0
+    also has all ids of its sequence as ``padded_ids``, which is empty for the others.
+    """
+    cut = cut_pieces(across_all_cores(docs)).withColumn("piece_id", F.monotonically_increasing_id())
+    pieces = as_scratch_table(cut, "piece-ids")
+    # Placing sorts its rows several times, so the ids join them afterwards.
+    placed = place_pieces(pieces.drop("ids")).join(pieces.select("piece_id", "ids"), "piece_id")
+
+    def with_checksum(piece: Column) -> Column:
+        start, size = (piece[name] * TOKEN_ID.itemsize for name in ("offset", "length"))
+        own = F.substring("ids", (start + 1).cast("int"), size.cast("int"))
+        return piece.withField("ids_crc32", F.crc32(own))
+
+    rows = build_sequences(placed, keep=["doc_tokens"]).select(
+        "sequence_id", "ids", F.inline(F.transform("pieces", with_checksum))
+    )
+    padded = F.when(F.col("offset") == 0, F.col("ids")).otherwise(F.lit(b"")).alias("padded_ids")
+    return rows.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", padded
     )
-    return place_pieces(pieces)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

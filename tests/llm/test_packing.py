@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter
 from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from leadrank.llm.bin_slack import closest_subset, fill_windows
 from leadrank.llm.packing import WORD_BPE, build_sequences, cut_pieces, place_pieces
+from leadrank.llm.stages import pack_sequences
 from leadrank.llm.tokens import TOKEN_ID, TextEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame
@@ -101,6 +103,26 @@ def test_sequences_hold_every_token_once_with_little_padding(spread_out, tokeniz
     assert len(sequences) <= found.total() / CAPACITY + 3
 
 
+def test_the_packing_stage_returns_the_padded_sequences(spark, tokenizer):
+    rows = [*TEXTS.items(), (0, TEXTS[0]), (1, prose(random.Random(3), 5000))]
+    pieces = pack_sequences(spark, documents(spark, rows), "").collect()
+    sequences = {row.sequence_id: row.padded_ids for row in pieces if row.offset == 0}
+
+    found, filled = Counter(), Counter()
+    for piece in pieces:
+        own = np.frombuffer(sequences[piece.sequence_id], TOKEN_ID)[piece.offset :][: piece.length]
+        assert crc32(own.tobytes()) == piece.ids_crc32
+        found.update((piece.doc_id, *token) for token in enumerate(own.tolist(), piece.start))
+        filled[piece.sequence_id] += piece.length
+    assert found == Counter(
+        (doc_id, *token)
+        for doc_id, text in rows
+        for token in enumerate([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2])
+    )
+    for sequence_id, n_tokens in filled.items():
+        assert ids_of(sequences[sequence_id])[n_tokens:] == [0] * (4096 - n_tokens)
+
+
 def test_no_documents_give_no_sequences(spark):
     assert build_sequences(place_pieces(cut_pieces(documents(spark, [])))).count() == 0
 
