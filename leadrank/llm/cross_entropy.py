@@ -40,7 +40,7 @@ from leadrank.llm.shards import (
     unpack,
 )
 from leadrank.llm.text import each_value, identified, text_blocks, utf8, window_hashes, word_hashes
-from leadrank.sources.scratch import as_scratch_table
+from leadrank.sources.scratch import as_bucketed_table, as_scratch_table
 
 # Token ids: what stands before and after a document, any word outside the vocabulary, the words.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
@@ -50,6 +50,9 @@ UNITS_PER_BIT = 1 << 16
 
 TYPICAL_WORD_BYTES = 6
 
+# A bucket of blocks is one task's work, and has about as many words as this many shards.
+SHARDS_PER_BUCKET = 4
+
 # Two broadcast tokens make a short key from their ids. Other keys are hashes with this bit set.
 SIGN_BIT = np.iinfo(np.int64).min
 
@@ -269,9 +272,9 @@ class MatchedModels:
                     evidence = np.append(seen[model], 0)[found] - left_out
                     bits = vocabulary.loss(model, context - left_out, word, evidence, prior)
                     losses.append(np.rint(bits * times * UNITS_PER_BIT).astype(np.int64))
-                sums = sum_by_key(doc_id, times, *losses)
-                answers.append(scatter(shard_of(sums[0], n_shards), *sums))
-            return pa.Table.from_batches(answers)
+                answers.append([doc_id, times, *losses])
+            sums = sum_by_key(*map(np.concatenate, zip(*answers)))
+            return pa.Table.from_batches([scatter(shard_of(sums[0], n_shards), *sums)])
 
         return answer
 
@@ -361,7 +364,8 @@ def _encode(
 ) -> DataFrame:
     """A row per block of texts, with those of the ``rare_words`` that occur in it.
 
-    A block asks for each word once, so even a very common word cannot crowd its shard.
+    A block asks for each word once, so even a very common word cannot crowd its shard. Blocks and
+    answers are stored in the same buckets, so no pass over the blocks has to shuffle them.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -383,12 +387,16 @@ def _encode(
         return pa.record_batch({"block": [block], "rare": [pack(*entries)]})
 
     encoded = texts.mapInArrow(encode, "documents binary, tokens binary, other binary")
-    blocks = as_scratch_table(encoded.withColumn("block", F.monotonically_increasing_id()), "ids")
     if rare_words is None:
-        return blocks.select("documents", "tokens", F.lit(None).cast("binary").alias("rare"))
+        blocks = as_scratch_table(encoded.drop("other"), "ids")
+        return blocks.withColumn("rare", F.lit(None).cast("binary"))
+    buckets = "block", n_shards // SHARDS_PER_BUCKET
+    numbered = encoded.withColumn("block", F.monotonically_increasing_id())
+    blocks = as_bucketed_table(numbered, "ids", *buckets)
     asked = blocks.select("block", "other").mapInArrow(ask, SHARD_SCHEMA)
     answers = per_shard_pair(asked, rare_words, (3, 3), answer, SHARD_SCHEMA)
-    rare = as_scratch_table(per_shard(answers, 4, bundle, "block long, rare binary"), "rare-words")
+    bundles = per_shard(answers, 4, bundle, "block long, rare binary")
+    rare = as_bucketed_table(bundles, "rare-words", *buckets)
     return blocks.join(rare, "block", "left").select("documents", "tokens", "rare")
 
 

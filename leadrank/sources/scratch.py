@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names in ``spark.checkpoint.dir``.
@@ -47,6 +50,20 @@ def as_scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_reopen(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def as_bucketed_table(rows: DataFrame, purpose: str, key: str, n_buckets: int) -> DataFrame:
+    """Like ``as_scratch_table``. Two tables with the same buckets join on ``key`` unshuffled.
+
+    Only the catalog can tell a reader about buckets, so the table is listed there until it is open.
+    """
+    spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
+    writer = rows.write.bucketBy(min(n_buckets, MAX_BUCKETS), key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, purpose))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as stored."""
     rows.write.parquet(path)

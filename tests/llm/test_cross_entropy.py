@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
+from tests.support import physical_plan
 
 DICE = random.Random(1)
 LANGUAGES = SYLLABLES[:5], SYLLABLES[3:8]
@@ -107,3 +108,10 @@ def test_without_a_target_nothing_is_preferred_and_repeats_share_a_row(results):
         (2, 200_001, 0),
     ]
     assert results["no rows"] == []
+
+
+def test_encoded_texts_meet_their_rare_words_without_a_shuffle(spread_out):
+    models = MatchedModels.fit(documents(spread_out, TEXTS.items()), F.lit(True), SETTINGS)
+    plan = physical_plan(models.fitted)
+    assert "Join" in plan and "Exchange" not in plan
+    assert not [own for own in spread_out.catalog.listTables() if own.name.startswith("scratch_")]
