@@ -20,7 +20,8 @@ from leadrank.streaming.events import MIN_SURGE_ENGAGEMENTS
 
 def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, leads and late arrivals per date, in the table that the stream has landed."""
-    landed = replay(Inputs(spark, data_dir), streams.event_landing(Outputs.in_scratch(spark)))
+    inputs, outputs = _tables(spark, data_dir)
+    landed = replay(inputs, streams.event_landing(outputs))
     return landed.groupBy("event_date").agg(
         F.count("*").alias("n_events"),
         F.count_distinct("lead_id").alias("n_leads"),
@@ -32,35 +33,44 @@ def stream_behavior_snapshot(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The behaviour snapshot, kept current batch by batch as events arrive."""
-    inputs = Inputs(spark, data_dir)
-    return replay(inputs, streams.behavior_snapshot(inputs, Outputs.in_scratch(spark), run_date))
+    inputs, outputs = _tables(spark, data_dir)
+    return replay(inputs, streams.behavior_snapshot(inputs, outputs, run_date))
 
 
 def stream_engagement_surges(
     spark: SparkSession, data_dir: str, min_engagements: int = MIN_SURGE_ENGAGEMENTS
 ) -> DataFrame:
     """The leads that are heating up: each sliding week with enough engagements."""
-    job = streams.engagement_surges(Outputs.in_scratch(spark), min_engagements)
-    return replay(Inputs(spark, data_dir), job)
+    inputs, outputs = _tables(spark, data_dir)
+    job = streams.engagement_surges(outputs, min_engagements)
+    return replay(inputs, job)
 
 
 def stream_hot_lead_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each HOT score was followed by a call within a day, from two streams."""
-    return replay(Inputs(spark, data_dir), streams.hot_lead_calls(Outputs.in_scratch(spark)))
+    inputs, outputs = _tables(spark, data_dir)
+    return replay(inputs, streams.hot_lead_calls(outputs))
 
 
 def stream_staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid prediction of every date, from the table that the stream has appended to."""
-    return replay(Inputs(spark, data_dir), streams.staged_scores(Outputs.in_scratch(spark)))
+    inputs, outputs = _tables(spark, data_dir)
+    return replay(inputs, streams.staged_scores(outputs))
 
 
 def stream_latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's newest score and tier, kept current as predictions arrive."""
-    job = streams.latest_scores(Outputs.in_scratch(spark))
-    return replay(Inputs(spark, data_dir), job).drop("scored_at")
+    inputs, outputs = _tables(spark, data_dir)
+    job = streams.latest_scores(outputs)
+    return replay(inputs, job).drop("scored_at")
 
 
 def stream_customer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tax id's best lead of every day, kept current as predictions arrive."""
+    inputs, outputs = _tables(spark, data_dir)
+    return replay(inputs, streams.customer_winners(inputs, outputs))
+
+
+def _tables(spark: SparkSession, data_dir: str) -> tuple[Inputs, Outputs]:
     inputs = Inputs(spark, data_dir)
-    return replay(inputs, streams.customer_winners(inputs, Outputs.in_scratch(spark)))
+    return inputs, Outputs.in_scratch(inputs.spark)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadrank.sources.folder import Folder
 from leadrank.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS
+from leadrank.sources.sizing import sized_for
 from leadrank.sources.text_files import read_csv
 
 CSV, SINGLE_LINE_CSV = "csv", "single-line-csv"
@@ -30,12 +33,21 @@ class Inputs:
         input_format: str = "parquet",
         formats: Mapping[str, str] | None = None,
     ) -> None:
-        self.spark = spark
+        self._given = spark
         self.location = location
         self.formats = {**dict.fromkeys(INPUT_SCHEMAS, input_format), **(formats or {})}
         if unknown := set(self.formats.values()) - set(INPUT_FORMATS):
             raise ValueError(f"input format {unknown.pop()!r} is not one of {INPUT_FORMATS}")
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session that reads the tables, with tasks sized for the files in the folder."""
+        if "catalog" in self.formats.values():
+            return self._given
+        folder = Folder(self._given, self.location)
+        names = (self.path(name).rpartition("/")[2] for name in INPUT_SCHEMAS)
+        return sized_for(self._given, sum(map(folder.size, filter(folder.exists, names))))
+
     def table(self, name: str) -> DataFrame:
         if self.formats[name] == "catalog":
             found = self.spark.table(f"{self.location}.{name}")
