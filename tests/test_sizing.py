@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, run_sql
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 QUERIES = [
     "stream_engagement_surges",
+    "behavior_backfill",
 ]
 
 
