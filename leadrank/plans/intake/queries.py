@@ -39,7 +39,8 @@ def lead_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lead table after the CSV files of new and changed leads have been applied."""
-    inputs, table = Inputs(spark, data_dir), intake.lead_table(Outputs.in_scratch(spark))
+    inputs = Inputs(spark, data_dir)
+    table = intake.lead_table(Outputs.in_scratch(inputs.spark))
     intake.seed_lead_table(table, inputs.leads)
     intake.upsert_lead_lines(table, inputs.csv_lines)
     return table.read()
@@ -53,7 +54,8 @@ def daily_activity_merge(
     The history before the run date comes first, then that day's load, the next day's and the
     rest. The next day's is delivered twice, as a retried job would, and counts once.
     """
-    events, table = Inputs(spark, data_dir).events, intake.activity_table(Outputs.in_scratch(spark))
+    inputs = Inputs(spark, data_dir)
+    events, table = inputs.events, intake.activity_table(Outputs.in_scratch(inputs.spark))
     increments = {
         "history": intake.loaded_before(run_date),
         "run date": intake.loaded_on(run_date),

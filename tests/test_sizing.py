@@ -12,6 +12,7 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 QUERIES = [
     "stream_engagement_surges",
     "behavior_backfill",
+    "daily_activity_merge",
 ]
 
 
