@@ -99,3 +99,13 @@ def test_dates_and_columns_are_pruned_at_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(event_date,2023-11-01)" in plan
     assert "LessThanOrEqual(partition_date,2024-01-29)" in plan
     assert plan.count("ReadSchema: struct<lead_id:string,event_date:date,event_type:string>") == 1
+
+
+def test_a_summary_of_chosen_leads_and_dates_is_that_part_of_the_whole(spark, awkward_dir):
+    inputs, span = Inputs(spark, awkward_dir), DateRange(days_ago(3), TODAY)
+    whole = engagement_summary(inputs.events, inputs.snapshots, span)
+    wanted = whole.where("pmod(hash(lead_id, score_date), 3) = 0")
+    keys = wanted.select("score_date", "lead_id")
+    found = engagement_summary(inputs.events, inputs.snapshots, span, keys.union(keys)).collect()
+    assert any(row.w30d_n_events for row in found)
+    assert_same_rows(found, wanted)

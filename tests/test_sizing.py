@@ -13,6 +13,7 @@ QUERIES = [
     "stream_engagement_surges",
     "behavior_backfill",
     "daily_activity_merge",
+    "call_list_retention",
 ]
 
 
