@@ -14,6 +14,7 @@ QUERIES = [
     "behavior_backfill",
     "daily_activity_merge",
     "call_list_retention",
+    "stream_event_landing",
 ]
 
 
