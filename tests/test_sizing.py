@@ -15,6 +15,7 @@ QUERIES = [
     "daily_activity_merge",
     "call_list_retention",
     "stream_event_landing",
+    "stream_hot_lead_calls",
 ]
 
 
