@@ -54,7 +54,8 @@ def versioned_threshold_staging(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The day's predictions, each tiered by the stored thresholds of its own model version."""
-    inputs, table = Inputs(spark, data_dir), scores.threshold_table(Outputs.in_scratch(spark))
+    inputs = Inputs(spark, data_dir)
+    table = scores.threshold_table(Outputs.in_scratch(inputs.spark))
     scores.refresh_version_thresholds(table, stage_scores(inputs.predictions), inputs.leads)
     return tiering.tier_by_version(stage_scores(inputs.predictions, run_date), table.read())
 

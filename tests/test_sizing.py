@@ -16,6 +16,7 @@ QUERIES = [
     "call_list_retention",
     "stream_event_landing",
     "stream_hot_lead_calls",
+    "scoring_coverage",
 ]
 
 
