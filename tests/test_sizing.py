@@ -17,6 +17,7 @@ QUERIES = [
     "stream_event_landing",
     "stream_hot_lead_calls",
     "scoring_coverage",
+    "tier_migration",
 ]
 
 
