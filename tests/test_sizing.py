@@ -18,6 +18,7 @@ QUERIES = [
     "stream_hot_lead_calls",
     "scoring_coverage",
     "tier_migration",
+    "cross_broker_contacts",
 ]
 
 
