@@ -19,6 +19,7 @@ QUERIES = [
     "scoring_coverage",
     "tier_migration",
     "cross_broker_contacts",
+    "feature_store_refresh",
 ]
 
 
