@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadrank.llm.bounds import small_side
+from leadrank.llm.bounds import small_arrow_batches, small_side
 from leadrank.llm.jaccard import jaccard_join
 from leadrank.llm.line_dedup import remove_repeated_lines
 from leadrank.llm.packing import build_sequences, cut_pieces, place_pieces
@@ -25,7 +25,8 @@ from leadrank.sources.scratch import as_scratch_table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the classifier accepts. Without labels it accepts all."""
     labels = quality_labels(spark, data_dir).where(~is_held_out())
-    rejected = score_quality(across_all_cores(docs), labels).where("predicted = 0")
+    with small_arrow_batches(docs.sparkSession):
+        rejected = score_quality(across_all_cores(docs), labels).where("predicted = 0")
     return _without(docs, rejected)
 
 
@@ -42,7 +43,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of linked ones, in one row."""
-    groups = jaccard_join(across_all_cores(docs))
+    with small_arrow_batches(docs.sparkSession):
+        groups = jaccard_join(across_all_cores(docs))
     kept = _without(docs, groups.where("doc_id != component_id"))
     # Only the rows of repeated ids are shuffled to pick one of them.
     repeated = small_side(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
@@ -62,7 +64,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     also has all ids of its sequence as ``padded_ids``, which is empty for the others.
     """
     cut = cut_pieces(across_all_cores(docs)).withColumn("piece_id", F.monotonically_increasing_id())
-    pieces = as_scratch_table(cut, "piece-ids")
+    with small_arrow_batches(docs.sparkSession):
+        pieces = as_scratch_table(cut, "piece-ids")
     # Placing sorts its rows several times, so the ids join them afterwards.
     placed = place_pieces(pieces.drop("ids")).join(pieces.select("piece_id", "ids"), "piece_id")
 

@@ -5,14 +5,16 @@ from functools import partial
 from zlib import crc32
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leadrank.concurrency import run_each
-from leadrank.llm import plain_sql
+from leadrank.llm import plain_sql, stages
 from leadrank.llm.__main__ import corpus_queries, main
+from leadrank.llm.bounds import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from leadrank.sources.scratch import as_scratch_table
 from tests.llm.corpus import ODD_TEXTS, by_id, collect_all, documents, words_of
 from tests.support import assert_same_rows
@@ -132,3 +134,22 @@ def test_every_stage_takes_an_empty_table(spark, sample_dir):
     nothing = spark.read.parquet(f"{sample_dir}/documents.parquet").limit(0)
     stages = [stage for _, stage in corpus_pipeline.STAGES]
     assert not any(run_each(spark, lambda stage: stage(spark, nothing, sample_dir).count(), stages))
+
+
+def test_the_near_duplicate_stage_hands_texts_to_python_in_small_batches(spark, monkeypatch):
+    session, sizes = spark.newSession(), []
+    before = session.conf.get(ARROW_BATCH_SETTING)
+
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def join(docs):
+        batches = docs.coalesce(1).mapInArrow(measure, "size long")
+        sizes.extend(row.size for row in batches.collect())
+        return docs.select("doc_id", F.col("doc_id").alias("component_id"))
+
+    monkeypatch.setattr(stages, "jaccard_join", join)
+    docs = session.range(2000).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    stages.drop_near_duplicates(session, docs, "")
+    assert sum(sizes) > 10_000_000 and max(sizes) < 1.1 * ARROW_BATCH_BYTES
+    assert session.conf.get(ARROW_BATCH_SETTING) == before
