@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leadrank.concurrency import run_each
-from leadrank.llm import plain_sql, stages
+from leadrank.llm import plain_sql
 from leadrank.llm.__main__ import corpus_queries, main
 from leadrank.llm.bounds import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
+from leadrank.llm.stages import drop_near_duplicates
 from leadrank.sources.scratch import as_scratch_table
 from tests.llm.corpus import ODD_TEXTS, by_id, collect_all, documents, words_of
 from tests.support import assert_same_rows
@@ -148,8 +149,8 @@ def test_the_near_duplicate_stage_hands_texts_to_python_in_small_batches(spark,
         sizes.extend(row.size for row in batches.collect())
         return docs.select("doc_id", F.col("doc_id").alias("component_id"))
 
-    monkeypatch.setattr(stages, "jaccard_join", join)
+    monkeypatch.setattr("leadrank.llm.stages.jaccard_join", join)
     docs = session.range(2000).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
-    stages.drop_near_duplicates(session, docs, "")
+    drop_near_duplicates(session, docs, "")
     assert sum(sizes) > 10_000_000 and max(sizes) < 1.1 * ARROW_BATCH_BYTES
     assert session.conf.get(ARROW_BATCH_SETTING) == before
