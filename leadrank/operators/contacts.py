cross_broker_contacts: drop calls older than every snapshot at the scan

Symptom: The query shuffled 686 MB for 0.09 GB of input.
Evidence: 3.5 million calls fed six shuffles (deduplication, call days, snapshot timeline and salted lookup). Only the last join dropped the 3.1 million that have no earlier snapshot at all.
Fix: Compare each call's day with the first snapshot date, a scalar subquery that Spark applies before any shuffle. Nothing new is broadcast, and popular leads stay salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1415 -> 1068 s, shuffle 7.69 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.01 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 6826 -> 4546 s, shuffle 52.44 -> 31.18 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 6.08 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 190 -> 190 MB; with hot keys, at 1 GB of input CPU 1332 -> 1100 s, shuffle 7.07 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.99 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -29,10 +29,12 @@ def cross_broker_contacts(
     ``calls`` has one row per ``call_id``, with ``lead_id`` and ``called_at``. Both calls show
     whether their lead was on that day's list, given as ``listed``.
     """
+    # A call needs a snapshot from an earlier day, so older calls are dropped at the scan.
+    first_snapshot = snapshots.select(F.min("partition_date")).scalar()
     dated = materialize(
-        calls.select("call_id", "lead_id", "called_at").withColumn(
-            "score_date", F.col("called_at").cast("date")
-        )
+        calls.select("call_id", "lead_id", "called_at")
+        .withColumn("score_date", F.col("called_at").cast("date"))
+        .where(F.col("score_date") > first_snapshot)
     )
     on_list = listed.select(*LEAD_DAY, F.lit(True).alias("listed"))
     owners = _owners(dated.select(*LEAD_DAY).distinct(), snapshots, customers)
