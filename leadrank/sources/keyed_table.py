@@ -72,11 +72,16 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
         return _live(self._merged(commit.schema, commit.batches, keys)).drop(DELETED)
 
-    def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add rows. A named delivery is applied once, however often it is sent."""
+    def upsert(
+        self, rows: DataFrame, delivery: Delivery | None = None, *, resolved: bool = False
+    ) -> None:
+        """Add rows. A named delivery is applied once, however often it is sent.
+
+        ``resolved`` promises one row per key, so the rows are written as they are.
+        """
         if delivery and self.has(delivery):
             return
-        current, reduced = self._latest(), self._reduced([rows])
+        current, reduced = self._latest(), rows if resolved else self._reduced([rows])
         schema = reduced.schema.jsonValue()
         batches, superseded = self._compacted(schema, [*current.batches, self._write(reduced)])
         deliveries = current.deliveries | dict([delivery] if delivery else [])

@@ -31,7 +31,9 @@ class TalliedTable(KeyedTable):
         """
         if self.has(delivery):
             return
+        is_first = not self._partials.exists()
         new = materialize(self._tally.start(events, self._key))
-        self._partials.upsert(new, delivery)
-        touched = self._partials.read(new.select(*self._key))
+        self._partials.upsert(new, delivery, resolved=True)
+        # The first delivery, often the whole history, has no earlier tallies to be merged with.
+        touched = new if is_first else self._partials.read(new.select(*self._key))
         self.upsert(lay_out(self._tally.finish(touched, self._key)), delivery)
